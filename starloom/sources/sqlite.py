@@ -1,0 +1,135 @@
+"""A parallel SQLite table reader as a Spark Python data source.
+
+Operational systems often hand over SQLite database files. This source reads
+one table from one or many database files with one input partition per file,
+so files are read in parallel by the executors, and yields Arrow record
+batches. The files must sit on storage every executor can open as a local
+path (a shared mount); SQLite itself cannot read from HDFS or object stores.
+
+Usage::
+
+    register_sqlite_source(spark)
+    df = (spark.read.format("sqlite")
+          .option("paths", "/shared/sales-*.sqlite")
+          .option("table", "order_details")
+          .load())
+"""
+
+from __future__ import annotations
+
+import glob
+import sqlite3
+
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+# Spark type for each SQLite declared type affinity.
+_AFFINITY = (("INT", "bigint"), ("CHAR", "string"), ("CLOB", "string"), ("TEXT", "string"),
+             ("REAL", "double"), ("FLOA", "double"), ("DOUB", "double"))
+
+BATCH_ROWS = 10_000
+
+
+def _spark_type(declared: str) -> str:
+    upper = (declared or "").upper()
+    for marker, spark_type in _AFFINITY:
+        if marker in upper:
+            return spark_type
+    return "string"
+
+
+def _expand(paths: str) -> list[str]:
+    files: list[str] = []
+    for pattern in [p.strip() for p in paths.split(",") if p.strip()]:
+        matched = sorted(glob.glob(pattern))
+        files.extend(matched if matched else [pattern])
+    return files
+
+
+def _quote(identifier: str) -> str:
+    return '"' + identifier.replace('"', '""') + '"'
+
+
+class SqliteFilePartition(InputPartition):
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.path = path
+
+
+class SqliteReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.files = _expand(options["paths"])
+        self.table = options["table"]
+        self.schema = schema
+
+    def partitions(self):
+        return [SqliteFilePartition(p) for p in self.files]
+
+    def read(self, partition):
+        import pyarrow as pa
+
+        names = [f.name for f in self.schema.fields]
+        arrow_schema = pa.schema(
+            [pa.field(f.name, _arrow_type(f.dataType.simpleString())) for f in self.schema.fields]
+        )
+        conn = sqlite3.connect(f"file:{partition.path}?mode=ro", uri=True)
+        try:
+            cols = ", ".join(_quote(n) for n in names)
+            cursor = conn.execute(f"SELECT {cols} FROM {_quote(self.table)}")
+            while True:
+                rows = cursor.fetchmany(BATCH_ROWS)
+                if not rows:
+                    break
+                columns = list(zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(c), type=arrow_schema.field(i).type) for i, c in enumerate(columns)],
+                    schema=arrow_schema,
+                )
+        finally:
+            conn.close()
+
+
+def _arrow_type(simple: str):
+    import pyarrow as pa
+
+    return {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
+            "boolean": pa.bool_()}.get(simple, pa.string())
+
+
+class SqliteDataSource(DataSource):
+    """``format("sqlite")``: options ``paths`` (comma-separated globs) and ``table``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite"
+
+    def schema(self) -> str:
+        files = _expand(self.options["paths"])
+        if not files:
+            raise FileNotFoundError(self.options["paths"])
+        conn = sqlite3.connect(f"file:{files[0]}?mode=ro", uri=True)
+        try:
+            info = conn.execute(f"PRAGMA table_info({_quote(self.options['table'])})").fetchall()
+        finally:
+            conn.close()
+        if not info:
+            raise ValueError(f"table {self.options['table']} not found in {files[0]}")
+        return ", ".join(f"`{row[1]}` {_spark_type(row[2])}" for row in info)
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SqliteReader(self.options, schema)
+
+
+def register_sqlite_source(spark: SparkSession) -> None:
+    """Make ``spark.read.format("sqlite")`` available in this session."""
+    spark.dataSource.register(SqliteDataSource)
+
+
+def read_sqlite_table(spark: SparkSession, paths: str, table: str, schema=None):
+    """Read ``table`` from every SQLite file matching ``paths``, one partition per file."""
+    register_sqlite_source(spark)
+    reader = spark.read.format("sqlite").option("paths", paths).option("table", table)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load()
