@@ -5,19 +5,18 @@ Dense keys without a single-task window
 ``row_number() OVER (ORDER BY ...)`` with no partition sends every row to one
 task. Instead:
 
-1. Exact copies are collapsed by a ``groupBy`` over all columns with a count;
-   the map-side partial aggregation shrinks a hot group of copies inside
-   every task before anything is shuffled.
-2. A group with more than ``chunk_rows`` copies is split into chunks, so no
-   single row stands for more than ``chunk_rows`` output rows.
-3. The chunks are range-partitioned and sorted on the order columns (then the
-   other columns, then the chunk number), a total order, so the layout is
-   deterministic and balanced.
-4. Each chunk is expanded back into its copies and tagged with
-   ``monotonically_increasing_id()``, whose upper bits are the partition
-   index and lower bits the row's position in it. This frame is checkpointed
-   once so the layout cannot change on recomputation.
-5. A per-partition count (one row per partition, so its size is bounded by
+1. Each row gets a tie-breaker from ``monotonically_increasing_id()`` and the
+   frame is checkpointed, which fixes the tie of every row even when the
+   input came out of a shuffle (whose row order is not repeatable). The tie
+   tells exact copies apart, so a hot group of copies is spread over many
+   partitions instead of landing in one task.
+2. The rows are range-partitioned and sorted on the order columns, then the
+   tie: a total order, so the layout is balanced and repeatable. The number
+   of partitions is explicit so adaptive execution cannot merge them.
+3. Each row is tagged with ``monotonically_increasing_id()`` again, whose
+   upper bits are the partition index and lower bits the row's position in
+   it, and the frame is checkpointed.
+4. A per-partition count (one row per partition, so its size is bounded by
    the partition count) gives each partition its starting offset, which is
    broadcast back. The key is offset + position.
 
@@ -49,41 +48,31 @@ def assign_surrogate_key(
     *,
     start: int = 1,
     first: bool = True,
-    chunk_rows: int = 100_000,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Number rows ``start``, ``start + 1``, ... ascending by ``order_by``, nulls first.
 
     Text compares by code point. Rows equal in every ``order_by`` column are
     numbered in the order of the remaining columns; exact copies get
     consecutive numbers. The new column comes first when ``first``, else
-    last. The returned frame reads a checkpoint written by this call.
+    last. ``num_partitions`` defaults to ``spark.sql.shuffle.partitions``.
+    The returned frame reads a checkpoint written by this call.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     columns = list(df.columns)
     others = [c for c in columns if c not in set(order_by)]
-    n, chunk, pos = "__sl_n", "__sl_chunk", "__sl_pos"
-    size = F.lit(int(chunk_rows)).cast("long")
-    grouped = df.groupBy(*[_q(c) for c in columns]).agg(F.count(F.lit(1)).alias(n))
-    chunked = grouped.select(
-        *[_q(c) for c in columns],
-        F.col(n),
-        F.explode(
-            F.sequence(F.lit(0).cast("long"), F.floor((F.col(n) - 1) / size).cast("long"))
-        ).alias(chunk),
-    ).withColumn(n, F.least(size, F.col(n) - F.col(chunk) * size))
-    sort_cols = [_q(c).asc_nulls_first() for c in [*order_by, *others]] + [F.col(chunk).asc()]
-    expanded = (
-        chunked.repartitionByRange(*sort_cols)
+    tie, pos = "__sl_tie", "__sl_pos"
+    parts = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    tied = df.withColumn(tie, F.monotonically_increasing_id()).checkpoint(eager=True)
+    sort_cols = [_q(c).asc_nulls_first() for c in [*order_by, *others]] + [F.col(tie).asc()]
+    ranged = (
+        tied.repartitionByRange(parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
-        .select(
-            *[_q(c) for c in columns],
-            F.explode(F.sequence(F.lit(1).cast("long"), F.col(n))).alias("__sl_copy"),
-        )
-        .drop("__sl_copy")
         .withColumn(pos, F.monotonically_increasing_id())
+        .drop(tie)
     )
-    staged = expanded.checkpoint(eager=True)
+    staged = ranged.checkpoint(eager=True)
     part = F.shiftright(F.col(pos), _POSITION_BITS)
     counts = staged.groupBy(part.alias("part")).count().collect()
     offsets = []
