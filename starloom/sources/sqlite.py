@@ -122,7 +122,16 @@ class SqliteDataSource(DataSource):
 
 
 def register_sqlite_source(spark: SparkSession) -> None:
-    """Make ``spark.read.format("sqlite")`` available in this session."""
+    """Make ``spark.read.format("sqlite")`` available in this session.
+
+    The reader's code is shipped to the Python workers by value, so they can
+    run it even where this package is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(SqliteDataSource)
 
 
