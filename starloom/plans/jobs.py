@@ -642,3 +642,99 @@ def stream_returns_load(
         target=target, source_path=source_path, checkpoint_location=checkpoint_location,
         max_files_per_trigger=max_files_per_trigger,
     )
+
+
+# -- single operators over the sources ---------------------------------------
+
+
+def rename_order_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders joined to their method with every mapped column renamed; others keep their names."""
+    from starloom.operators.conform import rename_columns
+
+    return rename_columns(T.orders_joined(extract_sources(spark, source_dir)), COLUMN_MAPPING)
+
+
+def keep_mapped_order_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The renamed orders reduced to columns the mapping names."""
+    from starloom.operators.conform import keep_mapped_columns
+
+    return keep_mapped_columns(rename_order_columns(spark, source_dir), COLUMN_MAPPING)
+
+
+def exclude_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mapped order columns without the derivable site and branch keys, ordered by name."""
+    from starloom.operators.conform import exclude_columns
+
+    return exclude_columns(
+        keep_mapped_order_columns(spark, source_dir), T.ORDER_REDUNDANT_KEYS, sort_names=True
+    )
+
+
+def order_lines_of_order(spark: SparkSession, source_dir: str, key: str = "100008") -> DataFrame:
+    """The order lines of one order number given as text, filtered in the scan."""
+    return point_lookup(extract_sources(spark, source_dir)["order_details"], "ORDER_NUMBER", key)
+
+
+def products_with_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product joined to its product type (repeated keys multiply, the key emitted once)."""
+    src = extract_sources(spark, source_dir)
+    return inner_join(src["product"], src["product_type"], "PRODUCT_TYPE_CODE")
+
+
+def flattened_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products flattened through type and line, with source column names."""
+    from starloom.operators.joins import JoinStep, denormalize_chain
+
+    src = extract_sources(spark, source_dir)
+    return denormalize_chain(
+        src["product"],
+        [JoinStep(src["product_type"], "PRODUCT_TYPE_CODE", small=True),
+         JoinStep(src["product_line"], "PRODUCT_LINE_CODE", small=True)],
+    )
+
+
+def typed_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-line business columns cast to the types their suffixes name."""
+    from starloom.plans.layout import typed_business_frame
+
+    return typed_business_frame(T.order_details(extract_sources(spark, source_dir)))
+
+
+def stamped_returns(spark: SparkSession, source_dir: str, *, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+    """Returned items conformed to warehouse names with the load time added."""
+    from starloom.operators.keys import stamp_load_time
+
+    return stamp_load_time(T.returns(extract_sources(spark, source_dir)).frame, load_ts)
+
+
+def target_foreign_key_slots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales targets with an unresolved slot per declared foreign key (0, or NULL without a key)."""
+    from starloom.operators.keys import init_foreign_keys
+
+    spec = T.sales_target(extract_sources(spark, source_dir))
+    return init_foreign_keys(spec.frame, spec.foreign_keys)
+
+
+def numbered_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned items numbered densely by all their business columns."""
+    from starloom.operators.keys import assign_surrogate_key
+    from starloom.plans.layout import typed_business_frame
+
+    spec = T.returns(extract_sources(spark, source_dir))
+    typed = typed_business_frame(spec)
+    return assign_surrogate_key(typed, spec.business_columns, spec.surrogate_column)
+
+
+def warehouse_row_counts(spark: SparkSession, source_dir: str, *, load_ts=DEFAULT_LOAD_TS, target=None) -> DataFrame:
+    """After a refresh, every listed table read back by its name in upper case, with its rows."""
+    wh = _refreshed(spark, source_dir, load_ts, target)
+    frames = [
+        wh.read(name.upper()).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name in wh.tables()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -428,6 +428,49 @@ DROPPED_DIMENSION_ROWS_SQL = (
     f"(SELECT RETAILER_CONTACT_id FROM {_CONTACT})"
 )
 
+# -- single operators ----------------------------------------------------------------
+
+_ORDER_RENAMES = [
+    ("ORDER_NUMBER", "ORDER_TABLE_id"), ("RETAILER_NAME", "RETAILER_name"),
+    ("RETAILER_SITE_CODE", "RETAILER_SITE_id"), ("RETAILER_CONTACT_CODE", "RETAILER_CONTACT_id"),
+    ("SALES_STAFF_CODE", "SALES_STAFF_id"), ("SALES_BRANCH_CODE", "SALES_BRANCH_id"),
+    ("ORDER_DATE", "ORDER_DATE_date"), ("ORDER_METHOD_CODE", "ORDER_METHOD_id"),
+    ("TRIAL477", "TRIAL477"), ("ORDER_METHOD_EN", "ORDER_METHOD_name"),
+]
+RENAMED_ORDERS_SQL = "SELECT " + ", ".join(f"{a} AS {b}" for a, b in _ORDER_RENAMES) + f" FROM {_ORDERS_JOINED}"
+MAPPED_ORDERS_SQL = (
+    "SELECT " + ", ".join(f"{a} AS {b}" for a, b in _ORDER_RENAMES if a != "TRIAL477")
+    + f" FROM {_ORDERS_JOINED}"
+)
+ORDERS_WITHOUT_DERIVABLE_KEYS_SQL = (
+    "SELECT " + ", ".join(
+        f"{a} AS {b}" for a, b in sorted(
+            (x for x in _ORDER_RENAMES if x[1] not in ("TRIAL477", "RETAILER_SITE_id", "SALES_BRANCH_id")),
+            key=lambda x: x[1],
+        )
+    ) + f" FROM {_ORDERS_JOINED}"
+)
+ORDER_100008_LINES_SQL = "SELECT * FROM order_details WHERE ORDER_NUMBER = 100008"
+PRODUCTS_WITH_TYPES_SQL = (
+    "SELECT p.*, t.PRODUCT_LINE_CODE, t.PRODUCT_TYPE_EN FROM product p "
+    "JOIN product_type t ON p.PRODUCT_TYPE_CODE IS NOT DISTINCT FROM t.PRODUCT_TYPE_CODE"
+)
+FLATTENED_PRODUCTS_SQL = f"SELECT * FROM {_PRODUCT_JOINED}"
+TYPED_ORDER_LINES_SQL = "SELECT " + ", ".join(_typed(e, n) for e, n in _DETAIL_COLUMNS) + " FROM order_details"
+STAMPED_RETURNS_SQL = (
+    "SELECT " + ", ".join(f"{e} AS {n}" for e, n in _RETURN_COLUMNS)
+    + f", {LOAD_TS} AS Timestamp FROM returned_item"
+)
+TARGET_FOREIGN_KEY_SLOTS_SQL = (
+    "SELECT " + ", ".join(f"{e} AS {n}" for e, n in _TARGET_COLUMNS)
+    + ", CASE WHEN SALES_STAFF_CODE IS NOT NULL THEN CAST(0 AS BIGINT) END AS SK_SALES_STAFF_id"
+    + ", CASE WHEN PRODUCT_NUMBER IS NOT NULL THEN CAST(0 AS BIGINT) END AS SK_PRODUCT_id FROM sales_target"
+)
+NUMBERED_RETURNS_SQL = (
+    "SELECT SK_RETURNS_id, " + ", ".join(n for _, n in _RETURN_COLUMNS)
+    + f" FROM {_table('returned_item', _RETURN_COLUMNS, 'SK_RETURNS_id')}"
+)
+
 # Query name -> reference statement.
 QUERIES = {
     "dim_product": PRODUCT_DIMENSION_SQL,
@@ -471,4 +514,23 @@ QUERIES = {
     "country_conflicts": COUNTRY_CONFLICTS_SQL,
     "extract_sources": EXTRACT_REPORT_SQL,
     "dropped_dimension_rows": DROPPED_DIMENSION_ROWS_SQL,
+    "rename_columns": RENAMED_ORDERS_SQL,
+    "keep_mapped_columns": MAPPED_ORDERS_SQL,
+    "exclude_columns": ORDERS_WITHOUT_DERIVABLE_KEYS_SQL,
+    "point_lookup": ORDER_100008_LINES_SQL,
+    "inner_join": PRODUCTS_WITH_TYPES_SQL,
+    "denormalize_chain": FLATTENED_PRODUCTS_SQL,
+    "cast_by_suffix": TYPED_ORDER_LINES_SQL,
+    "stamp_load_time": STAMPED_RETURNS_SQL,
+    "init_foreign_keys": TARGET_FOREIGN_KEY_SLOTS_SQL,
+    "assign_surrogate_key": NUMBERED_RETURNS_SQL,
+    "read_warehouse": FULL_REFRESH_COUNTS_SQL,
+    "create_typed_table": RETURNS_FACT_SQL,
+    "append_rows": APPEND_ORDER_DETAILS_SQL,
+    "reconcile_tables": RECONCILED_RETAILER_SITE_SQL,
+    "reconcile_conflicts": RETAILER_SITE_CONFLICTS_SQL,
+    "resolve_surrogate": ORDER_DETAILS_PRODUCT_LINK_SQL,
+    "latest_version": LATEST_STAFF_VERSION_SQL,
+    "row_ordinal": ROW_ORDINAL_ORDERS_SQL,
+    "full_name": FULL_NAME_STAFF_SQL,
 }

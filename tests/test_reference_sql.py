@@ -50,6 +50,25 @@ JOBS = {
     "country_conflicts": jobs.country_conflicts,
     "extract_sources": jobs.extract_sources_report,
     "dropped_dimension_rows": jobs.dropped_dimension_rows,
+    "rename_columns": jobs.rename_order_columns,
+    "keep_mapped_columns": jobs.keep_mapped_order_columns,
+    "exclude_columns": jobs.exclude_order_keys,
+    "point_lookup": jobs.order_lines_of_order,
+    "inner_join": jobs.products_with_types,
+    "denormalize_chain": jobs.flattened_products,
+    "cast_by_suffix": jobs.typed_order_lines,
+    "stamp_load_time": jobs.stamped_returns,
+    "init_foreign_keys": jobs.target_foreign_key_slots,
+    "assign_surrogate_key": jobs.numbered_returns,
+    "read_warehouse": jobs.warehouse_row_counts,
+    "create_typed_table": jobs.fact_returns,
+    "append_rows": jobs.append_order_details,
+    "reconcile_tables": jobs.reconcile_retailer_site,
+    "reconcile_conflicts": jobs.retailer_site_conflicts,
+    "resolve_surrogate": jobs.link_order_details_product,
+    "latest_version": jobs.latest_staff_version,
+    "row_ordinal": jobs.row_ordinal_orders,
+    "full_name": jobs.full_name_staff,
 }
 
 
