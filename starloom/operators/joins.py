@@ -146,6 +146,55 @@ def check_unique_keys(left: DataFrame, right: DataFrame, key: str) -> None:
         raise DuplicateKeyError(f"{key} {k} occurs {n} times in the {side} copy")
 
 
+def validate_copies(left: DataFrame, right: DataFrame, key: str, shared: Sequence[str]) -> None:
+    """One job and one shuffle: fail on NULL or repeated keys, then on conflicting cells.
+
+    Both copies are tagged and unioned, grouped by key (with map-side
+    combining), so every key's row counts and values meet in one place; a
+    final aggregate counts the problems.
+    """
+    ltypes = dict((f.name, f.dataType) for f in left.schema.fields)
+    rtypes = dict((f.name, f.dataType) for f in right.schema.fields)
+
+    def side(df, types, is_left):
+        cols = [_q(key).alias("__sl_k"), F.lit(is_left).alias("__sl_left")]
+        for i, c in enumerate(shared):
+            value = _missing_as_null(_q(c), types[c]).cast("string")
+            cols.append((value if is_left else F.lit(None).cast("string")).alias(f"__sl_l{i}"))
+            cols.append((F.lit(None).cast("string") if is_left else value).alias(f"__sl_r{i}"))
+        return df.select(*cols)
+
+    both = side(left, ltypes, True).unionByName(side(right, rtypes, False))
+    per_key = both.groupBy("__sl_k").agg(
+        F.count_if(F.col("__sl_left")).alias("__sl_ln"),
+        F.count_if(~F.col("__sl_left")).alias("__sl_rn"),
+        *[F.max(f"__sl_l{i}").alias(f"__sl_l{i}") for i in range(len(shared))],
+        *[F.max(f"__sl_r{i}").alias(f"__sl_r{i}") for i in range(len(shared))],
+    )
+    checks = per_key.agg(
+        F.count_if(F.col("__sl_k").isNull()).alias("null_keys"),
+        F.count_if(F.col("__sl_k").isNotNull() & (F.col("__sl_ln") > 1)).alias("left_repeats"),
+        F.count_if(F.col("__sl_k").isNotNull() & (F.col("__sl_rn") > 1)).alias("right_repeats"),
+        *[
+            F.count_if(
+                F.col(f"__sl_l{i}").isNotNull() & F.col(f"__sl_r{i}").isNotNull()
+                & (F.col(f"__sl_l{i}") != F.col(f"__sl_r{i}"))
+            ).alias(f"c{i}")
+            for i in range(len(shared))
+        ],
+    ).collect()[0]
+    if checks["null_keys"]:
+        raise DuplicateKeyError(f"NULL {key} in a copy")
+    for name in ("left", "right"):
+        if checks[f"{name}_repeats"]:
+            raise DuplicateKeyError(
+                f"{checks[name + '_repeats']} values of {key} occur more than once in the {name} copy"
+            )
+    for i, c in enumerate(shared):
+        if checks[f"c{i}"]:
+            raise ReconcileConflictError(c, int(checks[f"c{i}"]))
+
+
 def _pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Distinct left rows inner-joined to distinct right rows on ``key``.
 
@@ -183,11 +232,7 @@ def reconcile(
     """
     shared = _shared(left, right, key)
     if validate:
-        check_unique_keys(left, right, key)
-        counts = reconcile_conflict_counts(left, right, key, shared)
-        for c in shared:
-            if counts.get(c, 0):
-                raise ReconcileConflictError(c, counts[c])
+        validate_copies(left, right, key, shared)
     ltypes = dict((f.name, f.dataType) for f in left.schema.fields)
     rtypes = dict((f.name, f.dataType) for f in right.schema.fields)
     l, r = left.alias("__l"), right.alias("__r")
