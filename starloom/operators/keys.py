@@ -12,7 +12,8 @@ task. Instead:
    partitions instead of landing in one task.
 2. The rows are range-partitioned and sorted on the order columns, then the
    tie: a total order, so the layout is balanced and repeatable. The number
-   of partitions is explicit so adaptive execution cannot merge them.
+   of partitions follows the row count observed in step 1 and is explicit,
+   so adaptive execution cannot merge them.
 3. Each row is tagged with ``monotonically_increasing_id()`` again, whose
    upper bits are the partition index and lower bits the row's position in
    it, and the frame is checkpointed.
@@ -26,9 +27,11 @@ The result is dense, unique, and the same however the input was split.
 from __future__ import annotations
 
 import datetime as _dt
+import math
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.session import checkpoint_dir
@@ -49,22 +52,36 @@ def assign_surrogate_key(
     start: int = 1,
     first: bool = True,
     num_partitions: int | None = None,
+    rows_per_partition: int = 4_000_000,
 ) -> DataFrame:
     """Number rows ``start``, ``start + 1``, ... ascending by ``order_by``, nulls first.
 
     Text compares by code point. Rows equal in every ``order_by`` column are
     numbered in the order of the remaining columns; exact copies get
     consecutive numbers. The new column comes first when ``first``, else
-    last. ``num_partitions`` defaults to ``spark.sql.shuffle.partitions``.
-    The returned frame reads a checkpoint written by this call.
+    last. Without ``num_partitions`` the rows are split into partitions of
+    about ``rows_per_partition`` rows (at least ``spark.sql.shuffle.partitions``
+    partitions); the row count is observed while the first checkpoint is
+    written, so it costs no extra pass. The returned frame reads a checkpoint
+    written by this call.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     columns = list(df.columns)
     others = [c for c in columns if c not in set(order_by)]
     tie, pos = "__sl_tie", "__sl_pos"
-    parts = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    tied = df.withColumn(tie, F.monotonically_increasing_id()).checkpoint(eager=True)
+    observation = Observation(f"surrogate-rows-{uuid.uuid4().hex[:8]}")
+    tied = (
+        df.withColumn(tie, F.monotonically_increasing_id())
+        .observe(observation, F.count(F.lit(1)).alias("rows"))
+        .checkpoint(eager=True)
+    )
+    if num_partitions:
+        parts = int(num_partitions)
+    else:
+        rows = int(observation.get.get("rows") or 0)
+        minimum = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = max(minimum, math.ceil(rows / max(1, rows_per_partition)))
     sort_cols = [_q(c).asc_nulls_first() for c in [*order_by, *others]] + [F.col(tie).asc()]
     ranged = (
         tied.repartitionByRange(parts, *sort_cols)
