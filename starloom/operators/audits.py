@@ -78,8 +78,11 @@ def orphan_references(
 
     One row per relation, child key and missing value, with the number of
     child rows carrying them. A parent given as several frames (copies of one
-    table) matches if any copy holds the value. Each check is an anti join
-    against the parent's distinct keys.
+    table) matches if any copy holds the value. The distinct referenced
+    values (combined map-side) are anti-joined to the parent keys, and the
+    child rows are then semi-joined to the missing values; adaptive execution
+    broadcasts that set when its measured size is small and splits skewed
+    partitions otherwise.
     """
     frames = []
     for rel in relations:
@@ -92,7 +95,9 @@ def orphan_references(
             _q(rel.child_key).cast("long").alias("child_key"),
             _q(rel.column).cast("long").alias("missing_value"),
         ).where(F.col("missing_value").isNotNull())
-        orphans = refs.join(keys, refs["missing_value"] == keys["__sl_v"], "left_anti")
+        values = refs.select("missing_value").distinct()
+        missing = values.join(keys, values["missing_value"] == keys["__sl_v"], "left_anti")
+        orphans = refs.join(missing, "missing_value", "left_semi")
         frames.append(
             orphans.groupBy("child_key", "missing_value")
             .agg(F.count(F.lit(1)).alias("copies"))

@@ -25,6 +25,7 @@ from starloom.operators.audits import (
 from starloom.operators.conform import parse_whole_number, point_lookup
 from starloom.operators.hierarchy import chain_tops
 from starloom.operators.joins import (
+    broadcast_if_small,
     inner_join,
     reconcile_conflicts,
     reconcile_coverage,
@@ -339,7 +340,9 @@ def order_lines_star(spark: SparkSession, source_dir: str, *, load_ts=DEFAULT_LO
     """Linked order lines with their order's date and staff key and product's name and line."""
     wh = _refreshed(spark, source_dir, load_ts, target)
     lines = wh.read("Order_Details").where(F.col("SK_PRODUCT_id") > 0)
-    products = wh.read("Product").select("SK_PRODUCT_id", "PRODUCT_name", "PRODUCT_LINE_name")
+    products = broadcast_if_small(
+        wh.read("Product").select("SK_PRODUCT_id", "PRODUCT_name", "PRODUCT_LINE_name")
+    )
     orders = wh.read("Orders").select(
         F.col("ORDER_TABLE_id").alias("__o_id"), "ORDER_DATE_date", "SK_SALES_STAFF_id"
     )
