@@ -5,18 +5,19 @@ Dense keys without a single-task window
 ``row_number() OVER (ORDER BY ...)`` with no partition sends every row to one
 task. Instead:
 
-1. Each row gets a tie-breaker from ``monotonically_increasing_id()`` and the
-   frame is checkpointed, which fixes the tie of every row even when the
-   input came out of a shuffle (whose row order is not repeatable). The tie
-   tells exact copies apart, so a hot group of copies is spread over many
-   partitions instead of landing in one task.
+1. Each input partition is sorted on all columns and every row gets a
+   tie-breaker from ``monotonically_increasing_id()``. A partition's rows
+   are the same on every run even when they come out of a shuffle (only
+   their order is not), so sorting first makes the tie repeatable without
+   writing the input out. The tie tells exact copies apart, so a hot group
+   of copies is spread over many partitions instead of landing in one task.
 2. The rows are range-partitioned and sorted on the order columns, then the
    tie: a total order, so the layout is balanced and repeatable. The number
-   of partitions follows the row count observed in step 1 and is explicit,
-   so adaptive execution cannot merge them.
+   of partitions follows the row count and is explicit, so adaptive
+   execution cannot merge them.
 3. Each row is tagged with ``monotonically_increasing_id()`` again, whose
    upper bits are the partition index and lower bits the row's position in
-   it, and the frame is checkpointed.
+   it, and the frame is checkpointed, which fixes the layout.
 4. A per-partition count (one row per partition, so its size is bounded by
    the partition count) gives each partition its starting offset, which is
    broadcast back. The key is offset + position.
@@ -28,10 +29,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import checkpoint_dir
@@ -61,27 +61,23 @@ def assign_surrogate_key(
     consecutive numbers. The new column comes first when ``first``, else
     last. Without ``num_partitions`` the rows are split into partitions of
     about ``rows_per_partition`` rows (at least ``spark.sql.shuffle.partitions``
-    partitions); the row count is observed while the first checkpoint is
-    written, so it costs no extra pass. The returned frame reads a checkpoint
-    written by this call.
+    partitions), from a count that reads no columns. The returned frame reads
+    a checkpoint written by this call.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     columns = list(df.columns)
     others = [c for c in columns if c not in set(order_by)]
     tie, pos = "__sl_tie", "__sl_pos"
-    observation = Observation(f"surrogate-rows-{uuid.uuid4().hex[:8]}")
-    tied = (
-        df.withColumn(tie, F.monotonically_increasing_id())
-        .observe(observation, F.count(F.lit(1)).alias("rows"))
-        .checkpoint(eager=True)
-    )
     if num_partitions:
         parts = int(num_partitions)
     else:
-        rows = int(observation.get.get("rows") or 0)
+        rows = df.count()
         minimum = int(spark.conf.get("spark.sql.shuffle.partitions"))
         parts = max(minimum, math.ceil(rows / max(1, rows_per_partition)))
+    tied = df.sortWithinPartitions(*[_q(c).asc_nulls_first() for c in columns]).withColumn(
+        tie, F.monotonically_increasing_id()
+    )
     sort_cols = [_q(c).asc_nulls_first() for c in [*order_by, *others]] + [F.col(tie).asc()]
     ranged = (
         tied.repartitionByRange(parts, *sort_cols)
