@@ -128,3 +128,34 @@ def test_manager_self_link_resolves_to_existing_staff(spark, sources, tmp_path):
             assert r[1] is None
         else:
             assert r[1] == keys.get(r[0], 0)
+
+
+def test_layout_rejects_bad_names_and_a_foreign_key_equal_to_the_own_key(spark):
+    from starloom.functions.suffix_types import MissingTypeSuffix, UnknownTypeSuffix
+    from starloom.plans.layout import layout_rows
+
+    frame = spark.createDataFrame([(1, "a")], "K_id long, PLAIN string")
+    with pytest.raises(MissingTypeSuffix):
+        layout_rows(T.TableSpec("Demo", frame, "K_id"))
+    frame = spark.createDataFrame([(1, "a")], "K_id long, X_unknown string")
+    with pytest.raises(UnknownTypeSuffix):
+        layout_rows(T.TableSpec("Demo", frame, "K_id"))
+    with pytest.raises(ValueError, match="own key"):
+        T.TableSpec("Demo", frame, "K_id", ("K_id",))
+    good = spark.createDataFrame([(1, 2, "a")], "K_id long, R_id long, N_name string")
+    rows = layout_rows(T.TableSpec("Demo", good, "K_id", ("R_id",)))
+    assert [r[2:] for r in rows] == [
+        ("SK_K_id", "bigint", None), ("Timestamp", "timestamp_ntz", None), ("K_id", "bigint", None),
+        ("R_id", "bigint", None), ("N_name", "string", 80), ("SK_R_id", "bigint", None),
+    ]
+
+
+def test_a_wrong_column_count_stops_the_refresh_before_any_switch(spark, sources, tmp_path):
+    from starloom.operators.conform import ColumnCountError
+
+    specs = T.refresh_specs(sources)
+    wrong = specs["Returns"]
+    specs["Returns"] = T.TableSpec(wrong.name, wrong.frame.drop("RETURN_QUANTITY_number"), wrong.key, (), 5)
+    with pytest.raises(ColumnCountError):
+        full_refresh(spark, sources, str(tmp_path), specs=specs)
+    assert Warehouse(spark, str(tmp_path)).tables() == []
