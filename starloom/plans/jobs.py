@@ -741,3 +741,19 @@ def warehouse_row_counts(spark: SparkSession, source_dir: str, *, load_ts=DEFAUL
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def sales_by_line_and_month(spark: SparkSession, source_dir: str, *, load_ts=DEFAULT_LOAD_TS, target=None) -> DataFrame:
+    """Per product line and order month of the loaded star: lines, quantity and sales value.
+
+    Reads the linked order lines as ``order_lines_star`` does; the grouping is
+    combined map-side, so a hot product line is reduced in every task first.
+    """
+    lines = order_lines_star(spark, source_dir, load_ts=load_ts, target=target)
+    return lines.groupBy(
+        "PRODUCT_LINE_name", F.substring("ORDER_DATE_date", 1, 7).alias("order_month")
+    ).agg(
+        F.count(F.lit(1)).alias("order_lines"),
+        F.sum("QUANTITY_number").cast("long").alias("quantity"),
+        F.sum(F.col("QUANTITY_number") * F.col("UNIT_SALE_PRICE_money")).cast("decimal(38,4)").alias("sales_value"),
+    )

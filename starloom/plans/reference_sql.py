@@ -428,6 +428,13 @@ DROPPED_DIMENSION_ROWS_SQL = (
     f"(SELECT RETAILER_CONTACT_id FROM {_CONTACT})"
 )
 
+SALES_BY_LINE_AND_MONTH_SQL = (
+    "SELECT PRODUCT_LINE_name, substr(ORDER_DATE_date, 1, 7) AS order_month, "
+    "CAST(count(*) AS BIGINT) AS order_lines, CAST(sum(QUANTITY_number) AS BIGINT) AS quantity, "
+    "CAST(sum(QUANTITY_number * UNIT_SALE_PRICE_money) AS DECIMAL(38,4)) AS sales_value "
+    f"FROM ({ORDER_LINES_STAR_SQL}) GROUP BY 1, 2"
+)
+
 # -- single operators ----------------------------------------------------------------
 
 _ORDER_RENAMES = [
@@ -533,4 +540,5 @@ QUERIES = {
     "latest_version": LATEST_STAFF_VERSION_SQL,
     "row_ordinal": ROW_ORDINAL_ORDERS_SQL,
     "full_name": FULL_NAME_STAFF_SQL,
+    "sales_by_line_and_month": SALES_BY_LINE_AND_MONTH_SQL,
 }

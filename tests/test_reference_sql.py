@@ -69,6 +69,7 @@ JOBS = {
     "latest_version": jobs.latest_staff_version,
     "row_ordinal": jobs.row_ordinal_orders,
     "full_name": jobs.full_name_staff,
+    "sales_by_line_and_month": jobs.sales_by_line_and_month,
 }
 
 
