@@ -48,13 +48,11 @@ from starloom.plans.refresh import (
 )
 from starloom.session import scratch_path
 from starloom.sources.extract import (
-    CODE_LISTS,
     SOURCE_SCHEMAS,
     Sources,
     extract_report,
     extract_sources,
     raw_tables,
-    split_sources,
 )
 from starloom.sources.warehouse import Warehouse
 
