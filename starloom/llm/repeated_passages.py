@@ -29,7 +29,8 @@ from starloom.llm.text_blocks import TextBlock, is_repeated, mixed, text_blocks
 WINDOW_WORDS = 35
 #: Perfect difference sets: every shift below the period is the difference of exactly one pair.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
-_SIGHTING = "hash long, row long, word int, known boolean"
+#: Only the hash and the word differ from one sighting to the next; side by side, they compress best.
+_SIGHTING = "hash long, word int, row long, known boolean"
 
 
 def period_for(window_words: int) -> int:
@@ -45,8 +46,8 @@ def _sightings(rows: np.ndarray, words: np.ndarray, hashes: np.ndarray) -> pa.Re
     travel = hashes.copy()
     travel[again] = mixed(rows[again].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words[again].astype(np.uint64))
     return pa.RecordBatch.from_arrays(
-        [pa.array(travel.view(np.int64)), pa.array(rows), pa.array(words.astype(np.int32)), pa.array(known)],
-        ["hash", "row", "word", "known"],
+        [pa.array(travel.view(np.int64)), pa.array(words.astype(np.int32)), pa.array(rows), pa.array(known)],
+        ["hash", "word", "row", "known"],
     )
 
 
@@ -58,7 +59,7 @@ def _seen_twice(sightings: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            hashes, rows, words = (np.asarray(batch.column(k)) for k in range(3))
+            hashes, words, rows = (np.asarray(batch.column(k)) for k in range(3))
             found = batch.column(3).to_numpy(zero_copy_only=False).copy()
             same = hashes[1:] == hashes[:-1]
             found[1:] |= same
