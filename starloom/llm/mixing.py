@@ -143,7 +143,7 @@ def mixed_documents(
         source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats),
         "mix-sources",
     )
-    chunk_bits = min(24, max(4, (sized.count() // CHUNK_ROWS).bit_length()))
+    chunk_bits = min(24, max(7, (sized.count() // CHUNK_ROWS).bit_length()))
     numbered = sized.join(sources.select(F.col("source").alias("known"), "source_no"), F.col("source").eqNullSafe(F.col("known"))).drop("known")
     streams = running_sum(
         numbered.withColumn("chunk", F.shiftrightunsigned("place", 64 - chunk_bits)),

@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 SEPARATORS = np.zeros(256, bool)
 SEPARATORS[[9, 10, 11, 12, 13, 32]] = True
 _STEP = 0x9E3779B97F4A7C15
@@ -46,13 +46,13 @@ def _powers(base: int, exponent_bits: int) -> np.ndarray:
 def prefix_sums(codes: np.ndarray) -> np.ndarray:
     """Running polynomial sums of 64-bit codes, from which every span's hash follows."""
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _powers(_STEP, max(21, len(codes).bit_length()))[: len(codes)], out=sums[1:])
+    np.cumsum(codes * _powers(_STEP, max(20, len(codes).bit_length()))[: len(codes)], out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash per span [start, end); equal sequences have equal hashes wherever they stand."""
-    back = _powers(pow(_STEP, -1, 1 << 64), max(21, len(sums).bit_length()))
+    back = _powers(pow(_STEP, -1, 1 << 64), max(20, len(sums).bit_length()))
     return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
