@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import argparse
+from datetime import datetime
 
 from starloom.plans import jobs
-from starloom.plans.layout import DEFAULT_LOAD_TS
 from starloom.session import build_session
 
 
@@ -15,7 +15,7 @@ def main(argv=None) -> None:
     refresh = sub.add_parser("refresh", help="rebuild the warehouse from a source folder")
     refresh.add_argument("sources")
     refresh.add_argument("target")
-    refresh.add_argument("--load-ts", default=str(DEFAULT_LOAD_TS))
+    refresh.add_argument("--load-ts", default=None, help="by default the current time")
     run = sub.add_parser("run", help="run one job and print its rows")
     run.add_argument("job")
     run.add_argument("sources")
@@ -24,7 +24,7 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "refresh":
-        jobs.run_full_refresh(spark, args.sources, load_ts=args.load_ts, target=args.target).show()
+        jobs.run_full_refresh(spark, args.sources, load_ts=args.load_ts or f"{datetime.now():%Y-%m-%d %H:%M:%S}", target=args.target).show()
     else:
         getattr(jobs, args.job)(spark, args.sources).show(args.rows, truncate=False)
 

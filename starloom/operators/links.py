@@ -69,11 +69,10 @@ def resolve_surrogate(
     """Set ``SK_<column>`` where it is 0 to the newest matching dimension key.
 
     Plain equality: NULL business keys never match. The dimension is first
-    reduced to one row per business key (an aggregate). Only rows still at 0
-    take part in the join, so relinking a large fact shuffles just its
-    unresolved rows; the others pass through unchanged. A reduced dimension
-    proven small by a count is broadcast, otherwise the join shuffles with
-    adaptive skew splitting of the fact side.
+    reduced to one row per business key (an aggregate), and one left join reads
+    the fact once however many links follow. A reduced dimension proven small by
+    a count is broadcast, otherwise the join shuffles with adaptive skew
+    splitting of the fact side.
     """
     dimension_column = dimension_column or column
     dimension_key = dimension_key or own_surrogate_column(dimension)
@@ -84,17 +83,10 @@ def resolve_surrogate(
         _q(dimension_column).alias("__sl_dim_key"), _q(dimension_key).alias("__sl_dim_sk")
     )
     latest = broadcast_if_small(latest, broadcast_rows)
-    sk_col = _q(sk)
-    settled = fact.where(sk_col.isNull() | (sk_col != 0))
-    pending = fact.where(sk_col == 0).alias("__sl_f")
-    joined = pending.join(latest, _q(column, "__sl_f") == F.col("__sl_dim_key"), "left")
-    cols = []
-    for c in fact.columns:
-        if c == sk:
-            cols.append(F.coalesce(F.col("__sl_dim_sk"), F.lit(0)).cast("long").alias(sk))
-        else:
-            cols.append(_q(c, "__sl_f").alias(c))
-    return settled.unionByName(joined.select(*cols))
+    joined = fact.alias("__sl_f").join(latest, _q(column, "__sl_f") == F.col("__sl_dim_key"), "left")
+    own = _q(sk, "__sl_f")
+    resolved = F.when(own == 0, F.coalesce(F.col("__sl_dim_sk"), F.lit(0))).otherwise(own).cast("long")
+    return joined.select(*(resolved.alias(c) if c == sk else _q(c, "__sl_f").alias(c) for c in fact.columns))
 
 
 def resolve_links(

@@ -42,7 +42,7 @@ from starloom.plans.refresh import (
     link_report,
     load_specs,
     relink,
-    run_id_for,
+    new_run_id,
     unresolved_rows,
     RefreshStopped,
 )
@@ -75,7 +75,7 @@ def load_tables(
     """Write ``specs`` (dimensions first) with the links among them, and switch them."""
     wh = _warehouse(spark, target)
     table_links = [l for l in links if l.table in specs and l.target_table in specs]
-    written = load_specs(wh, specs, load_ts, run_id_for(load_ts), links=table_links)
+    written = load_specs(wh, specs, load_ts, new_run_id("load"), links=table_links)
     wh.publish_all(written)
     return wh
 
@@ -579,7 +579,10 @@ def _stream(spark, source_dir, table, source_table, build, dims_specs, links, *,
     wh = _warehouse(spark, target)
     dims = {}
     if dims_specs:
-        load_tables(spark, dims_specs(src), DEFAULT_LOAD_TS, target=wh.root)
+        # Dimensions that are there keep their rows and versions.
+        there = {name.lower() for name in wh.tables()}
+        absent = {name: spec for name, spec in dims_specs(src).items() if name.lower() not in there}
+        load_tables(spark, absent, DEFAULT_LOAD_TS, target=wh.root)
         dims = {name: wh.read(name) for name in {l.target_table for l in links}}
     stream_load(
         spark,

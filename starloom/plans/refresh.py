@@ -4,15 +4,17 @@ A full refresh builds every declared table from the sources, resolves the
 declared links of each fact against the dimensions written in the same run,
 and only then switches all tables to their new versions. Each finished table
 is recorded under the run's id, so a refresh that was stopped part way and is
-started again with the same load time reuses what was finished and redoes the
-rest; the switch happens once everything is written.
+started again with the same load time, settings and source files reuses what was
+finished and redoes the rest; the switch happens once everything is written. A
+published run is closed, and changed source files start a new one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,24 +23,38 @@ from starloom.operators.links import Link, resolve_surrogate
 from starloom.plans.layout import DEFAULT_LOAD_TS, build_table, layout_rows
 from starloom.plans.mapping import COLUMN_MAPPING
 from starloom.plans.tables import DEFAULT_LINKS, TableSpec, refresh_specs
-from starloom.sources.warehouse import Part, Warehouse
+from starloom.sources.warehouse import Part, TableChanged, Warehouse
 
 
 class RefreshStopped(RuntimeError):
     """A refresh was stopped on purpose after some tables were written."""
 
 
-def run_id_for(load_ts: _dt.datetime | str, sources: Mapping[str, DataFrame] | None = None) -> str:
-    """A run id from the load time and the files the sources read."""
-    text = str(load_ts)
-    if sources is not None:
-        files = sorted({f for df in sources.values() for f in df.inputFiles()})
-        text += "|" + "|".join(files)
-    digest = hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
+def run_id_for(
+    spark: SparkSession, load_ts: _dt.datetime | str, sources: Mapping[str, DataFrame], *settings: object
+) -> str:
+    """A run id from the load time, the settings and the source files with their sizes and times.
+
+    A file that was overwritten in place so gives another id. Folders are listed
+    once each, not file by file.
+    """
+    files = sorted({f for df in sources.values() for f in df.inputFiles()})
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    states = []
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+        path = hadoop.Path(spark._jvm.java.net.URI(folder))
+        for status in path.getFileSystem(conf).listStatus(path):
+            states.append((folder, status.getPath().getName(), status.getLen(), status.getModificationTime()))
+    digest = hashlib.sha1(repr((str(load_ts), files, sorted(states), settings)).encode("utf-8")).hexdigest()[:16]
     stamp = str(load_ts).replace(" ", "T").replace(":", "").replace("-", "")
     return f"run-{stamp}-{digest}"
 
 
+def new_run_id(purpose: str) -> str:
+    """An id that no other run has, so that nothing is resumed."""
+    return f"{purpose}-{uuid.uuid4().hex[:16]}"
+
+
 def link_table(
     df: DataFrame,
     links: Sequence[Link],
@@ -124,9 +140,11 @@ def full_refresh(
     """
     warehouse = Warehouse(spark, target)
     specs = specs if specs is not None else refresh_specs(sources, mapping)
-    run_id = run_id or run_id_for(load_ts, sources)
+    declared = [(name, spec.frame.columns) for name, spec in specs.items()]
+    run_id = warehouse.open_run(run_id or run_id_for(spark, load_ts, sources, mapping, links, declared))
     written = load_specs(warehouse, specs, load_ts, run_id, links=links, stop_after=stop_after)
     warehouse.publish_all(written)
+    warehouse.close_run(run_id)
     return _count_report(spark, {n: sum(p.rows for p in parts) for n, parts in written.items()})
 
 
@@ -141,22 +159,37 @@ def append_rows(
     """Append a new load of ``spec`` to its table, continuing the key sequence.
 
     Nothing is deduplicated. The new rows are written as a new part and the
-    table switches to old parts plus the new one.
+    table switches to old parts plus the new one. If another writer switches the
+    table meanwhile, the rows are written again with keys that follow its rows.
     """
     table = warehouse.resolve_name(spec.name)
-    parts = warehouse.parts(table)
-    if parts is None:
+    if warehouse.parts(table) is None:
         raise ValueError(f"{table} is not a published warehouse table")
-    start = warehouse.max_key(table) + 1
-    df = build_table(spec, load_ts, start=start)
-    dims = {}
-    for link in links:
-        if link.foreign_table and link.target_table != table:
-            dims[link.target_table] = warehouse.read(link.target_table)
-    df = link_table(df, links, dims)
-    part = warehouse.write_part(table, df, run_id or run_id_for(load_ts), label="append")
-    warehouse.publish(table, [*parts, part])
-    return part
+    dims = {
+        link.target_table: warehouse.read(link.target_table)
+        for link in links if link.foreign_table and link.target_table != table
+    }
+
+    def write(start: int) -> Part:
+        df = link_table(build_table(spec, load_ts, start=start), links, dims)
+        return warehouse.write_part(table, df, run_id or new_run_id("append"), label="append")
+
+    return add_part(warehouse, table, write)
+
+
+def add_part(
+    warehouse: Warehouse, table: str, write: Callable[[int], Part], batches: Mapping[str, int] | None = None
+) -> Part:
+    """Write a part whose keys begin after the table's largest, and add it to the table."""
+    while True:
+        version = warehouse.version(table)
+        parts = warehouse.parts(table) or []
+        part = write(max([p.max_key for p in parts if p.max_key is not None], default=0) + 1)
+        try:
+            warehouse.publish(table, [*parts, part], based_on=version, batches=batches)
+        except TableChanged:
+            continue
+        return part
 
 
 def relink(
@@ -168,18 +201,20 @@ def relink(
     """Resolve ``links`` again on the stored tables and switch the changed tables.
 
     Only foreign keys that are 0 can change. Each linked table is rewritten
-    as one new part; the dimensions are read as they were before this call.
+    as one new part; the dimensions are read as they were before this call. If
+    another writer switches a table meanwhile, this raises ``TableChanged``.
     """
     by_table: dict[str, list[Link]] = {}
     for link in links:
         by_table.setdefault(warehouse.resolve_name(link.table), []).append(link)
+    versions = {table: warehouse.version(table) for table in by_table}
     current = {}
     for table, table_links in by_table.items():
         current[table] = warehouse.read(table)
         for link in table_links:
             t = warehouse.resolve_name(link.target_table)
             current.setdefault(t, warehouse.read(t))
-    run_id = run_id or f"relink-{hashlib.sha1(str(sorted(by_table)).encode()).hexdigest()[:8]}"
+    run_id = run_id or new_run_id("relink")
     new_parts = {}
     for table, table_links in by_table.items():
         dims = {warehouse.resolve_name(l.target_table): current[warehouse.resolve_name(l.target_table)]
@@ -188,7 +223,7 @@ def relink(
         df = link_table(current[table], table_links, named)
         new_parts[table] = warehouse.write_part(table, df, run_id, label="relink")
     for table, part in new_parts.items():
-        warehouse.publish(table, [part])
+        warehouse.publish(table, [part], based_on=versions[table])
     return new_parts
 
 
