@@ -68,13 +68,13 @@ def suffix_type(column_name: str) -> SuffixType:
     :class:`UnknownTypeSuffix` when the suffix is not a known type.
     """
     if "_" not in column_name:
-        raise MissingTypeSuffix(f"Column name {column_name!r} doesn't contain a type")
+        raise MissingTypeSuffix(f"{column_name!r} has no type suffix, such as _id or _date, after an underscore")
     suffix = column_name.rsplit("_", 1)[1]
     try:
         return SUFFIX_TYPES[suffix]
     except KeyError:
         raise UnknownTypeSuffix(
-            f"Column type {suffix!r} of column {column_name!r} not found"
+            f"the suffix {suffix!r} of {column_name!r} names no warehouse type"
         ) from None
 
 
@@ -130,7 +130,8 @@ def misfit_condition(column: Column, kind: SuffixType, source_type: T.DataType)
         if isinstance(source_type, (T.DecimalType,) + _INTEGRAL + _FLOATING) or isinstance(
             source_type, T.StringType
         ):
-            return unparsable | (F.abs(n.cast("double")) >= F.lit(limit))
+            # A value just below the limit can be rounded up to it.
+            return unparsable | (F.round(F.abs(n.cast("double")), kind.data_type.scale) >= F.lit(limit))
     raise TypeError(f"cannot check {source_type.simpleString()} against {kind.type_name}")
 
 

@@ -24,7 +24,7 @@ class ReconcileConflictError(ValueError):
     """Both copies hold a value for one key and the values differ."""
 
     def __init__(self, column: str, cells: int):
-        super().__init__(f"Merge failed due to conflict in column '{column}' ({cells} cells)")
+        super().__init__(f"the two copies disagree on {column} for {cells} keys; see the conflict reports")
         self.column = column
         self.cells = cells
 
@@ -122,7 +122,7 @@ def _missing_as_null(column: Column, dtype: T.DataType) -> Column:
 
 def _shared(left: DataFrame, right: DataFrame, key: str) -> list[str]:
     if key not in left.columns or key not in right.columns:
-        raise KeyError(f"{key} must be a column in both DataFrames.")
+        raise KeyError(f"the copies can't be matched: one of them has no column {key}")
     rcols = set(right.columns)
     return [c for c in left.columns if c != key and c in rcols]
 

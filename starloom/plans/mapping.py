@@ -3,7 +3,7 @@
 Every source column that the warehouse keeps has one entry here: the key is
 the source spelling, the value the warehouse name. The text after the last
 underscore of a warehouse name is its type suffix (see
-``starloom.functions.typing``). The values double as the column whitelist: a
+``starloom.functions.suffix_types``). The values double as the column whitelist: a
 column whose name is not a value of the mapping is not loaded.
 """
 

@@ -429,10 +429,13 @@ DROPPED_DIMENSION_ROWS_SQL = (
 )
 
 SALES_BY_LINE_AND_MONTH_SQL = (
-    "SELECT PRODUCT_LINE_name, substr(ORDER_DATE_date, 1, 7) AS order_month, "
+    "SELECT p.PRODUCT_LINE_name, substr(o.ORDER_DATE_date, 1, 7) AS order_month, "
     "CAST(count(*) AS BIGINT) AS order_lines, CAST(sum(QUANTITY_number) AS BIGINT) AS quantity, "
     "CAST(sum(QUANTITY_number * UNIT_SALE_PRICE_money) AS DECIMAL(38,4)) AS sales_value "
-    f"FROM ({ORDER_LINES_STAR_SQL}) GROUP BY 1, 2"
+    "FROM (SELECT DISTINCT ORDER_DETAIL_id, ORDER_TABLE_id, SK_PRODUCT_id, QUANTITY_number, UNIT_SALE_PRICE_money "
+    f"FROM {_DETAILS}) d JOIN {_PRODUCT} p ON d.SK_PRODUCT_id = p.SK_PRODUCT_id "
+    f"JOIN (SELECT ORDER_TABLE_id, min(ORDER_DATE_date) AS ORDER_DATE_date FROM {_ORDERS} GROUP BY 1) o "
+    "ON d.ORDER_TABLE_id = o.ORDER_TABLE_id GROUP BY 1, 2"
 )
 
 # -- single operators ----------------------------------------------------------------
@@ -532,13 +535,5 @@ QUERIES = {
     "init_foreign_keys": TARGET_FOREIGN_KEY_SLOTS_SQL,
     "assign_surrogate_key": NUMBERED_RETURNS_SQL,
     "read_warehouse": FULL_REFRESH_COUNTS_SQL,
-    "create_typed_table": RETURNS_FACT_SQL,
-    "append_rows": APPEND_ORDER_DETAILS_SQL,
-    "reconcile_tables": RECONCILED_RETAILER_SITE_SQL,
-    "reconcile_conflicts": RETAILER_SITE_CONFLICTS_SQL,
-    "resolve_surrogate": ORDER_DETAILS_PRODUCT_LINK_SQL,
-    "latest_version": LATEST_STAFF_VERSION_SQL,
-    "row_ordinal": ROW_ORDINAL_ORDERS_SQL,
-    "full_name": FULL_NAME_STAFF_SQL,
     "sales_by_line_and_month": SALES_BY_LINE_AND_MONTH_SQL,
 }

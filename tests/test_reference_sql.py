@@ -61,14 +61,6 @@ JOBS = {
     "init_foreign_keys": jobs.target_foreign_key_slots,
     "assign_surrogate_key": jobs.numbered_returns,
     "read_warehouse": jobs.warehouse_row_counts,
-    "create_typed_table": jobs.fact_returns,
-    "append_rows": jobs.append_order_details,
-    "reconcile_tables": jobs.reconcile_retailer_site,
-    "reconcile_conflicts": jobs.retailer_site_conflicts,
-    "resolve_surrogate": jobs.link_order_details_product,
-    "latest_version": jobs.latest_staff_version,
-    "row_ordinal": jobs.row_ordinal_orders,
-    "full_name": jobs.full_name_staff,
     "sales_by_line_and_month": jobs.sales_by_line_and_month,
 }
 

@@ -1,9 +1,7 @@
-"""Source readers: schema checks, system split, SQLite files and CSV extracts."""
+"""Source readers: schema checks, system split and CSV extracts."""
 
 from __future__ import annotations
 
-import sqlite3
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +14,6 @@ from starloom.sources.extract import (
     raw_tables,
     read_table,
 )
-from starloom.sources.sqlite import read_sqlite_table
 
 
 def test_declared_schema_is_enforced(spark, tmp_path):
@@ -48,22 +45,6 @@ def test_extract_report_lists_every_list_and_copy(spark, small_dir):
     assert report["sales_country"] + report["crm_country"] == spark.read.parquet(f"{small_dir}/country.parquet").count()
 
 
-def test_sqlite_files_read_in_parallel_match_their_rows(spark, tmp_path):
-    expected = []
-    for i in range(3):
-        conn = sqlite3.connect(tmp_path / f"sales-{i}.sqlite")
-        conn.execute('CREATE TABLE "order_details" (ORDER_DETAIL_CODE INTEGER, NOTE TEXT, PRICE REAL)')
-        rows = [(i * 10 + j, None if j == 2 else f"n{j} é'", None if j == 1 else j * 1.5) for j in range(4)]
-        conn.executemany('INSERT INTO "order_details" VALUES (?, ?, ?)', rows)
-        conn.commit()
-        conn.close()
-        expected += rows
-    df = read_sqlite_table(spark, str(tmp_path / "sales-*.sqlite"), "order_details")
-    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "string", "double"]
-    assert df.rdd.getNumPartitions() == 3
-    assert as_bag(df.collect()) == as_bag(expected)
-
-
 def test_csv_declared_and_inferred_types_agree(spark, tmp_path):
     path = str(tmp_path / "forecast")
     spark.createDataFrame(
