@@ -764,3 +764,35 @@ def sales_by_line_and_month(spark: SparkSession, source_dir: str, *, load_ts=DEF
         F.sum("QUANTITY_number").cast("long").alias("quantity"),
         F.sum(F.col("QUANTITY_number") * F.col("UNIT_SALE_PRICE_money")).cast("decimal(38,4)").alias("sales_value"),
     )
+
+
+def sales_by_retailer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, sales value and returned quantity per retailer, from the sites that the orders name.
+
+    Orders, lines and returns that lead to no retailer are added up in one row
+    with a null code, so every column's total covers the whole input. Repeated
+    source rows count once.
+    """
+    src = extract_sources(spark, source_dir)
+    sites = reconcile_retailer_site(spark, source_dir).select("RETAILER_SITE_CODE", "RETAILER_CODE")
+    orders = src["order_header"].select("ORDER_NUMBER", "RETAILER_SITE_CODE").dropDuplicates(["ORDER_NUMBER"]).join(
+        sites, "RETAILER_SITE_CODE", "left"
+    ).select("ORDER_NUMBER", "RETAILER_CODE")
+    price = F.nanvl("UNIT_SALE_PRICE", F.lit(None).cast("double")).cast("decimal(19,4)")
+    lines = src["order_details"].select(
+        "ORDER_DETAIL_CODE", "ORDER_NUMBER", (F.col("QUANTITY").cast("decimal(18,0)") * price).alias("sales_value")
+    ).dropDuplicates(["ORDER_DETAIL_CODE"]).join(orders, "ORDER_NUMBER", "left")
+    returned = src["returned_item"].select("RETURN_CODE", "ORDER_DETAIL_CODE", "RETURN_QUANTITY").dropDuplicates(["RETURN_CODE"]).join(
+        lines.select("ORDER_DETAIL_CODE", "RETAILER_CODE"), "ORDER_DETAIL_CODE", "left"
+    )
+    counted = (
+        orders.select("RETAILER_CODE", F.lit(1).alias("orders"))
+        .unionByName(lines.select("RETAILER_CODE", "sales_value"), allowMissingColumns=True)
+        .unionByName(returned.select("RETAILER_CODE", "RETURN_QUANTITY"), allowMissingColumns=True)
+    )
+    total = lambda column, kind: F.coalesce(F.sum(column), F.lit(0)).cast(kind)
+    return counted.groupBy("RETAILER_CODE").agg(
+        total("orders", "bigint").alias("orders"),
+        total("sales_value", "decimal(38,4)").alias("sales_value"),
+        total("RETURN_QUANTITY", "bigint").alias("returned_quantity"),
+    )

@@ -438,6 +438,33 @@ SALES_BY_LINE_AND_MONTH_SQL = (
     "ON d.ORDER_TABLE_id = o.ORDER_TABLE_id GROUP BY 1, 2"
 )
 
+SALES_BY_RETAILER_SQL = f"""
+WITH sites AS (SELECT RETAILER_SITE_CODE, RETAILER_CODE FROM ({RECONCILED_RETAILER_SITE_SQL})),
+orders AS (
+    SELECT ORDER_NUMBER, RETAILER_CODE
+    FROM (SELECT DISTINCT ORDER_NUMBER, RETAILER_SITE_CODE FROM order_header) LEFT JOIN sites USING (RETAILER_SITE_CODE)
+),
+lines AS (
+    SELECT ORDER_DETAIL_CODE, RETAILER_CODE, QUANTITY * CAST(
+        CASE WHEN NOT isnan(UNIT_SALE_PRICE) THEN UNIT_SALE_PRICE END AS DECIMAL(19,4)) AS sales_value
+    FROM (SELECT DISTINCT ORDER_DETAIL_CODE, ORDER_NUMBER, QUANTITY, UNIT_SALE_PRICE FROM order_details)
+    LEFT JOIN orders USING (ORDER_NUMBER)
+),
+returned AS (
+    SELECT RETAILER_CODE, RETURN_QUANTITY
+    FROM (SELECT DISTINCT RETURN_CODE, ORDER_DETAIL_CODE, RETURN_QUANTITY FROM returned_item)
+    LEFT JOIN lines USING (ORDER_DETAIL_CODE)
+)
+SELECT RETAILER_CODE, CAST(coalesce(sum(orders), 0) AS BIGINT) AS orders,
+    CAST(coalesce(sum(sales_value), 0) AS DECIMAL(38,4)) AS sales_value,
+    CAST(coalesce(sum(returned), 0) AS BIGINT) AS returned_quantity
+FROM (
+    SELECT RETAILER_CODE, 1 AS orders, NULL AS sales_value, NULL AS returned FROM orders
+    UNION ALL SELECT RETAILER_CODE, NULL, sales_value, NULL FROM lines
+    UNION ALL SELECT RETAILER_CODE, NULL, NULL, RETURN_QUANTITY FROM returned
+) GROUP BY 1
+"""
+
 # -- single operators ----------------------------------------------------------------
 
 _ORDER_RENAMES = [
@@ -536,4 +563,5 @@ QUERIES = {
     "assign_surrogate_key": NUMBERED_RETURNS_SQL,
     "read_warehouse": FULL_REFRESH_COUNTS_SQL,
     "sales_by_line_and_month": SALES_BY_LINE_AND_MONTH_SQL,
+    "sales_by_retailer": SALES_BY_RETAILER_SQL,
 }

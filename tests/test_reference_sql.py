@@ -62,6 +62,7 @@ JOBS = {
     "assign_surrogate_key": jobs.numbered_returns,
     "read_warehouse": jobs.warehouse_row_counts,
     "sales_by_line_and_month": jobs.sales_by_line_and_month,
+    "sales_by_retailer": jobs.sales_by_retailer,
 }
 
 
