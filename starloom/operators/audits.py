@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,23 +112,21 @@ def typing_misfits(table: str, frame: DataFrame, key: str | None) -> DataFrame:
     """Every (column, business key, value) of ``frame`` that would not fit its suffix type.
 
     ``frame`` holds business columns with source types, as a build would load
-    them. NULL and NaN never misfit; description text has no limit.
+    them. NULL and NaN never misfit; description text has no limit. Rows without
+    a misfit are filtered out before any value is turned into text.
     """
     types = {f.name: f.dataType for f in frame.schema.fields}
-    cells = []
-    for c in frame.columns:
-        kind = suffix_type(c)
-        cells.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                value_text(_q(c), types[c]).alias("value"),
-                F.coalesce(misfit_condition(_q(c), kind, types[c]), F.lit(False)).alias("bad"),
-            )
-        )
+    misfits = {
+        c: F.coalesce(misfit_condition(_q(c), suffix_type(c), types[c]), F.lit(False)) for c in frame.columns
+    }
+    cells = [
+        F.when(bad, F.struct(F.lit(c).alias("column_name"), value_text(_q(c), types[c]).alias("value")))
+        for c, bad in misfits.items()
+    ]
     key_col = _q(key).cast("long") if key else F.lit(None).cast("long")
-    exploded = frame.select(key_col.alias("business_key"), F.inline(F.array(*cells)))
     return (
-        exploded.where(F.col("bad"))
+        frame.where(reduce(or_, misfits.values()))
+        .select(key_col.alias("business_key"), F.inline(F.array_compact(F.array(*cells))))
         .select(F.lit(table).alias("table_name"), "column_name", "business_key", "value")
         .distinct()
     )

@@ -1,16 +1,17 @@
-"""Walking a parent-pointer hierarchy to its top with pointer jumping.
+"""Parent-pointer hierarchies by pointer jumping: tops of chains, totals of teams.
 
 Each member starts pointing at its parent. In every round a member not yet at
 the top takes its target's pointer and adds its target's distance, so the
 covered chain length doubles per round: a chain of depth d needs about
-log2(d) rounds, each one distributed self-join. A member still unresolved
-after the pointers could have covered every member sits on or leads into a
-cycle. Every round is checkpointed, so the plan stays one join deep.
+log2(d) rounds, each one distributed self-join of the members still on their
+way. A member still unresolved after the pointers could have covered every
+member sits on or leads into a cycle. Every round is checkpointed, so the plan
+stays one join deep.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,31 +51,87 @@ def chain_tops(
         .when(F.col("__sl_known").isNull(), F.lit("unknown"))
         .alias("end"),
     )
-    state = start.checkpoint(eager=True)
-    total = state.count()
-    rounds = 0
-    limit = max(1, math.ceil(math.log2(max(total, 1))) + 1)
-    while rounds < limit and state.where(~F.col("done")).limit(1).count() > 0:
-        t = state.select(
-            F.col("node").alias("t_node"),
-            F.col("anc").alias("t_anc"),
-            F.col("dist").alias("t_dist"),
-            F.col("done").alias("t_done"),
-            F.col("end").alias("t_end"),
+    start = start.checkpoint(eager=True)
+    finished, moving = start.where("done"), start.where("not done")
+    left = moving.count()
+    # Only members that are still moving can lie on a cycle.
+    for _ in range(left.bit_length() + 1):
+        if not left:
+            break
+        targets = finished.union(moving).select(
+            F.col("node").alias("anc"), F.col("anc").alias("t_anc"), F.col("dist").alias("t_dist"), "done", "end"
         )
-        joined = state.join(t, state["anc"] == t["t_node"], "left")
-        moving = ~F.col("done")
-        state = joined.select(
-            "node",
-            F.when(moving, F.col("t_anc")).otherwise(F.col("anc")).alias("anc"),
-            F.when(moving, F.col("dist") + F.col("t_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(moving, F.col("t_done")).otherwise(F.col("done")).alias("done"),
-            F.when(moving, F.col("t_end")).otherwise(F.col("end")).alias("end"),
-        ).checkpoint(eager=True)
-        rounds += 1
+        moved = (
+            moving.select("node", "anc", "dist")
+            .join(targets, "anc")
+            .select("node", F.col("t_anc").alias("anc"), (F.col("dist") + F.col("t_dist")).alias("dist"), "done", "end")
+            .checkpoint(eager=True)
+        )
+        finished, moving = finished.union(moved.where("done")), moved.where("not done")
+        left = moving.count()
+    state = finished.union(moving)
     return state.select(
         F.col("node").alias(key),
         F.when(F.col("done"), F.col("anc")).alias(top_name),
         F.when(F.col("done"), F.col("dist")).cast("int").alias(depth_name),
         F.when(F.col("done"), F.col("end")).otherwise(F.lit("cycle")).alias(end_name),
     )
+
+
+def _jumped(jumps: DataFrame) -> DataFrame:
+    """Jumps of double length; those that would pass the end of a chain are gone.
+
+    ``low`` is the smallest member among those that a jump starts from or passes.
+    """
+    onward = jumps.select(F.col("node").alias("anc"), F.col("anc").alias("next"), F.col("low").alias("next_low"))
+    return (
+        jumps.join(onward, "anc")
+        .select("node", F.col("next").alias("anc"), F.least("low", "next_low").alias("low"))
+        .checkpoint(eager=True)
+    )
+
+
+def _cycle_members(jumps: DataFrame) -> DataFrame:
+    """(node, cycle) for every member on a cycle; a cycle is named by its smallest member.
+
+    After at least as many steps as there are members, every chain that still
+    goes on stands on its cycle, and together they stand on all of it.
+    """
+    steps, left = 1, jumps.count()
+    while left and steps < left:
+        jumps = _jumped(jumps)
+        steps, left = 2 * steps, jumps.count()
+    return jumps.join(jumps.select(F.col("anc").alias("node")).distinct(), "node", "left_semi").select(
+        "node", F.col("low").alias("cycle")
+    )
+
+
+def team_totals(members: DataFrame, key: str, parent: str, values: Sequence[str]) -> DataFrame:
+    """For every member: ``key`` and the sums of ``values`` over the member and all members below.
+
+    ``key`` must be unique and the values not null. A member counts once per
+    team; those on a cycle are all below each other and share one team. Totals
+    over the members less than 2^k levels below grow by those of the members
+    exactly 2^k levels below, so no pairs of members and managers are listed.
+    """
+    checkpoint_dir(members.sparkSession)
+    nodes = members.select(_q(key).alias("node"), _q(parent).alias("anc"), *map(_q, values)).checkpoint(eager=True)
+    jumps = nodes.join(nodes.select(F.col("node").alias("anc")), "anc", "left_semi").select(
+        "node", "anc", F.col("node").alias("low")
+    ).checkpoint(eager=True)
+    cycles = _cycle_members(jumps).checkpoint(eager=True)
+    # Without the steps along a cycle, what is left are trees.
+    jumps = jumps.join(cycles, "node", "left_anti").checkpoint(eager=True)
+    sums = [F.sum(_q(v)).cast(members.schema[v].dataType).alias(v) for v in values]
+    totals = nodes.select("node", *map(_q, values))
+    while not jumps.isEmpty():
+        below = jumps.join(totals, "node").groupBy(F.col("anc").alias("node")).agg(*sums)
+        totals = totals.union(below).groupBy("node").agg(*sums).checkpoint(eager=True)
+        jumps = _jumped(jumps)
+    on_cycle = totals.join(cycles, "node")
+    shared = on_cycle.select("node", "cycle").join(on_cycle.groupBy("cycle").agg(*sums), "cycle")
+    return (
+        totals.join(cycles, "node", "left_anti")
+        .unionByName(shared.drop("cycle"))
+        .select(F.col("node").alias(key), *map(_q, values))
+    )

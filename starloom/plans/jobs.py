@@ -23,7 +23,7 @@ from starloom.operators.audits import (
     typing_misfits,
 )
 from starloom.operators.conform import parse_whole_number, point_lookup
-from starloom.operators.hierarchy import chain_tops
+from starloom.operators.hierarchy import chain_tops, team_totals
 from starloom.operators.joins import (
     broadcast_if_small,
     inner_join,
@@ -46,7 +46,7 @@ from starloom.plans.refresh import (
     unresolved_rows,
     RefreshStopped,
 )
-from starloom.session import scratch_path
+from starloom.session import checkpoint_dir, scratch_path
 from starloom.sources.extract import (
     SOURCE_SCHEMAS,
     Sources,
@@ -766,6 +766,14 @@ def sales_by_line_and_month(spark: SparkSession, source_dir: str, *, load_ts=DEF
     )
 
 
+def _line_sales(order_details: DataFrame) -> DataFrame:
+    """Each order line once with its sales value; null where a factor is null or NaN."""
+    price = F.nanvl("UNIT_SALE_PRICE", F.lit(None).cast("double")).cast("decimal(19,4)")
+    return order_details.select(
+        "ORDER_DETAIL_CODE", "ORDER_NUMBER", (F.col("QUANTITY").cast("decimal(18,0)") * price).alias("sales_value")
+    ).dropDuplicates(["ORDER_DETAIL_CODE"])
+
+
 def sales_by_retailer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, sales value and returned quantity per retailer, from the sites that the orders name.
 
@@ -778,10 +786,7 @@ def sales_by_retailer(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = src["order_header"].select("ORDER_NUMBER", "RETAILER_SITE_CODE").dropDuplicates(["ORDER_NUMBER"]).join(
         sites, "RETAILER_SITE_CODE", "left"
     ).select("ORDER_NUMBER", "RETAILER_CODE")
-    price = F.nanvl("UNIT_SALE_PRICE", F.lit(None).cast("double")).cast("decimal(19,4)")
-    lines = src["order_details"].select(
-        "ORDER_DETAIL_CODE", "ORDER_NUMBER", (F.col("QUANTITY").cast("decimal(18,0)") * price).alias("sales_value")
-    ).dropDuplicates(["ORDER_DETAIL_CODE"]).join(orders, "ORDER_NUMBER", "left")
+    lines = _line_sales(src["order_details"]).join(orders, "ORDER_NUMBER", "left")
     returned = src["returned_item"].select("RETURN_CODE", "ORDER_DETAIL_CODE", "RETURN_QUANTITY").dropDuplicates(["RETURN_CODE"]).join(
         lines.select("ORDER_DETAIL_CODE", "RETAILER_CODE"), "ORDER_DETAIL_CODE", "left"
     )
@@ -796,3 +801,24 @@ def sales_by_retailer(spark: SparkSession, source_dir: str) -> DataFrame:
         total("sales_value", "decimal(38,4)").alias("sales_value"),
         total("RETURN_QUANTITY", "bigint").alias("returned_quantity"),
     )
+
+
+def team_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sales person's own sales, and the size and sales of the team at all levels below.
+
+    The team includes the person. Repeated source rows count once; orders of
+    nobody known are left out.
+    """
+    checkpoint_dir(spark)
+    src = extract_sources(spark, source_dir)
+    per_order = _line_sales(src["order_details"]).groupBy("ORDER_NUMBER").agg(F.sum("sales_value").alias("sales_value"))
+    orders = src["order_header"].select("ORDER_NUMBER", "SALES_STAFF_CODE").dropDuplicates(["ORDER_NUMBER"])
+    own = orders.join(per_order, "ORDER_NUMBER").groupBy("SALES_STAFF_CODE").agg(F.sum("sales_value").alias("sales"))
+    staff = src["sales_staff"].join(own, "SALES_STAFF_CODE", "left").select(
+        "SALES_STAFF_CODE", "MANAGER_CODE", F.lit(1).cast("long").alias("team_size"),
+        F.coalesce("sales", F.lit(0)).cast("decimal(38,4)").alias("own_sales"),
+    ).checkpoint()
+    teams = team_totals(staff, "SALES_STAFF_CODE", "MANAGER_CODE", ["team_size", "own_sales"])
+    return staff.select("SALES_STAFF_CODE", "own_sales").join(
+        teams.withColumnRenamed("own_sales", "team_sales"), "SALES_STAFF_CODE"
+    ).select("SALES_STAFF_CODE", "team_size", "own_sales", "team_sales")

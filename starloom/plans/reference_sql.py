@@ -465,6 +465,25 @@ FROM (
 ) GROUP BY 1
 """
 
+TEAM_SALES_SQL = """
+WITH RECURSIVE team(head, member) AS (
+    SELECT SALES_STAFF_CODE, SALES_STAFF_CODE FROM sales_staff
+    UNION SELECT head, SALES_STAFF_CODE FROM team JOIN sales_staff ON MANAGER_CODE = member
+),
+own AS (
+    SELECT SALES_STAFF_CODE, CAST(coalesce(sum(QUANTITY * CAST(
+        CASE WHEN NOT isnan(UNIT_SALE_PRICE) THEN UNIT_SALE_PRICE END AS DECIMAL(19,4))), 0) AS DECIMAL(38,4)) AS own_sales
+    FROM sales_staff
+    LEFT JOIN (SELECT DISTINCT ORDER_NUMBER, SALES_STAFF_CODE FROM order_header) USING (SALES_STAFF_CODE)
+    LEFT JOIN (SELECT DISTINCT ORDER_DETAIL_CODE, ORDER_NUMBER, QUANTITY, UNIT_SALE_PRICE FROM order_details) USING (ORDER_NUMBER)
+    GROUP BY 1
+)
+SELECT head AS SALES_STAFF_CODE, count(*) AS team_size, any_value(h.own_sales) AS own_sales,
+    CAST(sum(m.own_sales) AS DECIMAL(38,4)) AS team_sales
+FROM team JOIN own h ON h.SALES_STAFF_CODE = head JOIN own m ON m.SALES_STAFF_CODE = member
+GROUP BY 1
+"""
+
 # -- single operators ----------------------------------------------------------------
 
 _ORDER_RENAMES = [
@@ -564,4 +583,5 @@ QUERIES = {
     "read_warehouse": FULL_REFRESH_COUNTS_SQL,
     "sales_by_line_and_month": SALES_BY_LINE_AND_MONTH_SQL,
     "sales_by_retailer": SALES_BY_RETAILER_SQL,
+    "team_sales": TEAM_SALES_SQL,
 }

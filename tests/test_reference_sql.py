@@ -63,6 +63,7 @@ JOBS = {
     "read_warehouse": jobs.warehouse_row_counts,
     "sales_by_line_and_month": jobs.sales_by_line_and_month,
     "sales_by_retailer": jobs.sales_by_retailer,
+    "team_sales": jobs.team_sales,
 }
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from starloom.operators.audits import Relation, business_key_report, orphan_references, typing_misfits
-from starloom.operators.hierarchy import chain_tops
+from starloom.operators.hierarchy import chain_tops, team_totals
 from starloom.operators.joins import reconcile_coverage
 from starloom.plans import jobs
 from starloom.plans import tables as T
@@ -99,6 +99,24 @@ def test_manager_chains_match_a_walk_on_the_given_staff(spark, small_dir):
     assert got == {code: _walk(managers, code) for code in managers}
 
 
+def test_chains_and_teams_match_a_walk_with_cycles_and_long_chains(spark):
+    managers = {i: i - 1 if i else None for i in range(40)}
+    managers |= {100: 102, 101: 100, 102: 101, 103: 101, 104: 103, 200: 200, 201: 200, 300: 999, 301: 300}
+    rows = [(code, manager, 1, code) for code, manager in managers.items()]
+    members = spark.createDataFrame(rows, "code long, manager long, size long, value long")
+    tops = {r[0]: (r[1], r[2], r[3]) for r in chain_tops(members, "code", "manager").collect()}
+    assert tops == {code: _walk(managers, code) for code in managers}
+    teams = {code: set() for code in managers}
+    for member in managers:
+        above = member
+        while above in managers and member not in teams[above]:
+            teams[above].add(member)
+            above = managers[above]
+    got = {r[0]: (r[1], r[2]) for r in team_totals(members, "code", "manager", ["size", "value"]).collect()}
+    assert got == {code: (len(team), sum(team)) for code, team in teams.items()}
+    assert team_totals(members.limit(0), "code", "manager", ["size", "value"]).collect() == []
+
+
 def test_dropped_rows_and_dimension_account_for_every_source_key(spark, small_dir):
     src = extract_sources(spark, small_dir)
     dropped = Counter(r["table_name"] for r in jobs.dropped_dimension_rows(spark, small_dir).collect())
