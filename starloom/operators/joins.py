@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows a side may hold to be broadcast; a side is counted before it is sent.
+# Rows a side may hold to be broadcast, if file sizes alone don't prove it small.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
@@ -38,13 +38,18 @@ def _q(name: str, alias: str | None = None) -> Column:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it holds at most ``max_rows``.
+    """Have ``df`` broadcast if it is proven small.
 
-    The count is an action on the small side only. Larger sides are returned
-    unchanged and joined by shuffle (with adaptive skew handling).
+    If the sizes of the source files put it below the session's own threshold,
+    Spark broadcasts it by itself and no job is needed. Beyond that, a count
+    decides: at most ``max_rows`` rows are marked for broadcast; larger sides are
+    joined by shuffle (with adaptive skew handling).
     """
     if max_rows <= 0:
         return df
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+        return df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from starloom.session import checkpoint_dir
 
+_FEWEST_ROWS = 20_000
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
@@ -59,10 +60,11 @@ def assign_surrogate_key(
     Text compares by code point. Rows equal in every ``order_by`` column are
     numbered in the order of the remaining columns; exact copies get
     consecutive numbers. The new column comes first when ``first``, else
-    last. Without ``num_partitions`` the rows are split into partitions of
-    about ``rows_per_partition`` rows (at least ``spark.sql.shuffle.partitions``
-    partitions), from a count that reads no columns. The returned frame reads
-    a checkpoint written by this call.
+    last. Without ``num_partitions`` a count that reads no columns decides:
+    partitions hold at most about ``rows_per_partition`` rows, and smaller tables
+    use up to ``spark.sql.shuffle.partitions`` partitions of at least
+    ``_FEWEST_ROWS`` rows, so a small table stays one file. The returned frame
+    reads a checkpoint written by this call.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -73,8 +75,8 @@ def assign_surrogate_key(
         parts = int(num_partitions)
     else:
         rows = df.count()
-        minimum = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        parts = max(minimum, math.ceil(rows / max(1, rows_per_partition)))
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = max(1, min(usual, rows // _FEWEST_ROWS), math.ceil(rows / max(1, rows_per_partition)))
     tied = df.sortWithinPartitions(*[_q(c).asc_nulls_first() for c in columns]).withColumn(
         tie, F.monotonically_increasing_id()
     )

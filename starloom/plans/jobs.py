@@ -371,14 +371,14 @@ def unresolved_link_report(spark: SparkSession, source_dir: str, *, load_ts=DEFA
 
 def warehouse_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed layout of every refresh table, from names only."""
-    specs = T.refresh_specs(extract_sources(spark, source_dir), validate=False)
+    specs = T.refresh_specs(extract_sources(spark, source_dir).without_rows(), validate=False)
     rows = [r for spec in specs.values() for r in layout_rows(spec)]
     return spark.createDataFrame(rows, LAYOUT_SCHEMA)
 
 
 def column_count_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business-column count of each refresh table against the declared count."""
-    specs = T.refresh_specs(extract_sources(spark, source_dir), validate=False)
+    specs = T.refresh_specs(extract_sources(spark, source_dir).without_rows(), validate=False)
     rows = []
     for name, expected in T.EXPECTED_COLUMNS.items():
         actual = len(specs[name].frame.columns)

@@ -14,12 +14,17 @@ pushed into the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 
 class SourceSchemaError(ValueError):
@@ -136,16 +141,51 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
             )
 
 
+def _footer_fault(name: str, uri: str, declared: T.StructType) -> str | None:
+    """What is wrong with the schema of one Parquet file, from its footer alone."""
+    store, path = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
+    with store.open_input_file(path) as file:
+        columns = pq.read_metadata(file).schema.to_arrow_schema()
+    wanted = set(declared.fieldNames())
+    try:
+        check_schema(f"{name} ({uri})", from_arrow_schema(pa.schema([c for c in columns if c.name in wanted])), declared)
+    except SourceSchemaError as fault:
+        return str(fault)
+    return None
+
+
+def check_files(spark: SparkSession, name: str, files: Sequence[str], declared: T.StructType) -> None:
+    """Raise :class:`SourceSchemaError` if any of the files departs from the declared schema.
+
+    Spark would fill a column that only some files lack with NULL. The footers
+    are read by the executors.
+    """
+
+    def faults(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_footer_fault(name, uri, declared) for uri in batch.column("file").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"fault": pa.array(found, pa.string())})
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string")
+    fault = listed.mapInArrow(faults, "fault string").agg(F.min("fault")).first()[0]
+    if fault:
+        raise SourceSchemaError(fault)
+
+
 def read_table(
     spark: SparkSession, path: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
     """Read one Parquet source table with its declared schema.
 
-    The file's own schema (footer metadata only) is checked first, so a
-    missing or mistyped column fails before any job runs.
+    The schema of every file (footer metadata only) is checked first, so a
+    missing or mistyped column fails before any row is read.
     """
     declared = schema or SOURCE_SCHEMAS[name]
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    found = spark.read.parquet(path)
+    check_schema(name, found.schema, declared)
+    files = found.inputFiles()
+    if len(files) > 1:
+        check_files(spark, name, files, declared)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -178,6 +218,10 @@ class Sources(Mapping):
     def __len__(self) -> int:
         return len(self.tables)
 
+    def without_rows(self) -> "Sources":
+        """The same tables with no rows, for questions that column names and types answer."""
+        return Sources({name: df.limit(0) for name, df in self.tables.items()})
+
     def with_tables(self, **extra: DataFrame) -> "Sources":
         merged = dict(self.tables)
         merged.update(extra)

@@ -227,6 +227,12 @@ def test_a_hot_group_of_copies_is_split(spark):
     assert max(s["count"] for s in sizes) < 5000
 
 
+def test_a_small_table_keeps_one_partition(spark):
+    keyed = assign_surrogate_key(spark.range(8).select(F.col("id").alias("a")), ["a"], "SK")
+    assert keyed.rdd.getNumPartitions() == 1
+    assert rows(keyed, "SK", "a") == [(i + 1, i) for i in range(8)]
+
+
 # -- links ---------------------------------------------------------------------
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import as_bag
+from starloom.plans.tables import refresh_specs
 from starloom.sources.csv import CSV_SCHEMAS, scan_csv
 from starloom.sources.extract import (
     SourceSchemaError,
@@ -27,6 +28,27 @@ def test_declared_schema_is_enforced(spark, tmp_path):
         read_table(spark, missing, "code_lookup")
 
 
+def test_every_file_of_a_table_is_checked(spark, tmp_path):
+    folder = str(tmp_path / "code lookup.parquet")
+    spark.createDataFrame([("course", 1, "x")], "LOOKUP_NAME string, CODE long, LABEL_EN string").write.parquet(folder)
+    spark.createDataFrame([("course", 2, "y")], "LOOKUP_NAME string, CODE long, LABEL_EN string").write.mode("append").parquet(folder)
+    assert read_table(spark, folder, "code_lookup").count() == 2
+    spark.createDataFrame([("course", 3)], "LOOKUP_NAME string, CODE long").write.mode("append").parquet(folder)
+    with pytest.raises(SourceSchemaError, match=r"code_lookup.*LABEL_EN is missing"):
+        read_table(spark, folder, "code_lookup")
+
+
+def test_layout_questions_start_no_job_over_the_sources(spark, small_dir):
+    sources = extract_sources(spark, small_dir).without_rows()
+    spark.sparkContext.setJobGroup("layout", "table layouts from names and types")
+    try:
+        specs = refresh_specs(sources, validate=False)
+        assert specs["Product"].frame.columns
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("layout")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_copies_stay_apart_and_the_filter_reaches_the_scan(spark, small_dir):
     src = extract_sources(spark, small_dir)
     sales, crm = src["sales_country"], src["crm_country"]
