@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.tables import WORD_PATTERN, read_table, staged
+from starloom.llm.tables import WORD_PATTERN, read_table, row_place, staged, stored
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -113,10 +113,15 @@ def schedule(sources: DataFrame, block_words: int) -> DataFrame:
 
 
 def sized_documents(documents: DataFrame) -> DataFrame:
-    """row, doc_id, source, size in words and a shuffled place per document, stored for repeated reads."""
+    """row, doc_id, source, size in words and a shuffled place per document, stored for repeated reads.
+
+    ``row`` is the document's place in its file. A null or empty text has size 0,
+    and a null source is a source of its own.
+    """
+    documents = stored(documents, "documents")
     return staged(
         documents.select(
-            F.monotonically_increasing_id().alias("row"),
+            row_place(documents).alias("row"),
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
@@ -173,14 +178,16 @@ def keep_mixed(documents: DataFrame) -> DataFrame:
 
     A document is repeated as often as the mix takes its words, rounded to whole
     documents; only where a source's target ends inside one does this differ
-    from the mix. ``documents`` must be a stored table, since it is read twice.
+    from the mix. Documents without words are left out. The table is read twice;
+    rows that come from no file are stored first.
     """
+    documents = stored(documents, "documents")
     _, mix = mixed_documents(sized_documents(documents))
     times = mix.groupBy("row", "size").agg(F.sum("words").alias("taken")).where("taken * 2 >= size AND size > 0").select(
         F.col("row").alias("mixed row"), F.expr("CAST(floor(taken / size + 0.5) AS INT)").alias("mixed times")
     )
     return (
-        documents.withColumn("own row", F.monotonically_increasing_id())
+        documents.withColumn("own row", row_place(documents))
         .join(times, F.col("own row") == F.col("mixed row"))
         .withColumn("time taken", F.explode(F.sequence(F.lit(1), F.col("mixed times"))))
         .select(*(F.col(f"`{c}`") for c in documents.columns))

@@ -219,7 +219,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_texts(documents: DataFrame) -> DataFrame:
-    """The documents that pass all quality rules, with the columns they had."""
+    """The documents that pass all quality rules, with the columns they had.
+
+    Null and empty texts have too few words to stay. A null language or source
+    is one of its own, and repeated rows stay or go together.
+    """
     estimates = _estimates(_measured(documents))
     measured = documents.select(
         F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"), "lang", "source", statistics_of("text").alias("stats")

@@ -189,7 +189,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The documents without any words that stand in a repeated window; ``n_chars`` follows the text.
 
-    Every document keeps its row, and a text without repeats stays as it is.
+    Every document keeps its row, and a text without repeats stays as it is, null
+    and empty ones included. Of repeated rows with room for a window none keeps its
+    words, so leave one of each group of copies beforehand.
     """
     cut = _rewritten(documents, window_words, _kept_texts, "text binary")
     text = F.when(~F.col("kept.`no text`"), F.col("text").cast("string"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components, local_roots
-from starloom.llm.tables import extended_schema, read_table, staged
+from starloom.llm.tables import extended_schema, read_table, row_place, staged, stored
 from starloom.llm.text_blocks import as_bytes
 
 SHINGLE_WORDS = 4
@@ -198,10 +198,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents without near copies: of each group, the row with the smallest doc_id stays.
 
-    A group's rows with equal ids, or without one, are told apart by their order
-    in the table. ``documents`` must be a stored table, since it is read twice.
+    Ids come before nulls, and rows with equal ids are told apart by their place in
+    the table. All texts without a word are near copies of each other. The table
+    is read twice; rows that come from no file are stored first.
     """
-    row = F.monotonically_increasing_id()
+    documents = stored(documents, "documents")
+    row = row_place(documents)
     prints = staged(with_fingerprints(documents.select(row.alias("row"), "doc_id", "text")), "simhash")
     members = prints.join(near_duplicate_groups(prints), "fingerprint")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")

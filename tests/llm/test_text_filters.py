@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import quality_outliers, repeated_passages, simhash
 from starloom.llm.components import connected_components
+from starloom.llm.tables import row_place
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -137,3 +138,22 @@ def test_empty_tables_stay_empty(no_documents):
     for keep in (quality_outliers.keep_good_texts, simhash.keep_one_of_each_group, repeated_passages.without_repeated_passages):
         result = keep(no_documents)
         assert result.columns == no_documents.columns and result.count() == 0
+
+
+def test_choices_hold_when_files_are_split_anew(spark, tmp_path):
+    from starloom.llm import mixing
+    from tests.llm.conftest import prose
+
+    rows = [(n, prose(n // 2, 60), f"s{n % 2}") for n in range(400)]
+    path = str(tmp_path / "copies.parquet")
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4).write.option("parquet.block.size", 4096).parquet(path)
+    table = spark.read.parquet(path)
+    places = []
+    for cut in ("128MB", "8KB"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", cut)
+        again = spark.read.parquet(path)
+        places.append((again.rdd.getNumPartitions(), {(r.doc_id, tuple(r.place)) for r in again.select("doc_id", row_place(again).alias("place")).collect()}))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert places[0][0] < places[1][0] and places[0][1] == places[1][1]
+    assert sorted(r.doc_id for r in simhash.keep_one_of_each_group(table).collect()) == list(range(0, 400, 2))
+    assert {r.doc_id for r in mixing.keep_mixed(table).collect()} <= set(range(400))
