@@ -17,7 +17,7 @@ task. Instead:
    execution cannot merge them.
 3. Each row is tagged with ``monotonically_increasing_id()`` again, whose
    upper bits are the partition index and lower bits the row's position in
-   it, and the frame is checkpointed, which fixes the layout.
+   it, and the rows are stored once in scratch space, which fixes the layout.
 4. A per-partition count (one row per partition, so its size is bounded by
    the partition count) gives each partition its starting offset, which is
    broadcast back. The key is offset + position.
@@ -34,7 +34,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_dir
+from starloom.session import staged
 
 _FEWEST_ROWS = 20_000
 _POSITION_BITS = 33
@@ -64,10 +64,9 @@ def assign_surrogate_key(
     partitions hold at most about ``rows_per_partition`` rows, and smaller tables
     use up to ``spark.sql.shuffle.partitions`` partitions of at least
     ``_FEWEST_ROWS`` rows, so a small table stays one file. The returned frame
-    reads a checkpoint written by this call.
+    reads a scratch table written by this call.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     columns = list(df.columns)
     others = [c for c in columns if c not in set(order_by)]
     tie, pos = "__sl_tie", "__sl_pos"
@@ -87,16 +86,16 @@ def assign_surrogate_key(
         .withColumn(pos, F.monotonically_increasing_id())
         .drop(tie)
     )
-    staged = ranged.checkpoint(eager=True)
+    fixed = staged(ranged, "keys")
     part = F.shiftright(F.col(pos), _POSITION_BITS)
-    counts = staged.groupBy(part.alias("part")).count().collect()
+    counts = fixed.groupBy(part.alias("part")).count().collect()
     offsets = []
     running = start
     for row in sorted(counts, key=lambda r: r["part"]):
         offsets.append((int(row["part"]), running))
         running += int(row["count"])
     offset_df = spark.createDataFrame(offsets, "__sl_part long, __sl_offset long")
-    keyed = staged.join(
+    keyed = fixed.join(
         F.broadcast(offset_df), part == F.col("__sl_part"), "inner"
     ).withColumn(name, F.col("__sl_offset") + F.col(pos).bitwiseAND(F.lit(_POSITION_MASK)))
     rest = [_q(c) for c in columns]

@@ -23,6 +23,7 @@ from starloom.operators.links import Link, resolve_surrogate
 from starloom.plans.layout import DEFAULT_LOAD_TS, build_table, layout_rows
 from starloom.plans.mapping import COLUMN_MAPPING
 from starloom.plans.tables import DEFAULT_LINKS, TableSpec, refresh_specs
+from starloom.session import scratch_tables
 from starloom.sources.warehouse import Part, TableChanged, Warehouse
 
 
@@ -100,7 +101,6 @@ def load_specs(
         if done is not None:
             written[name] = done
             continue
-        df = build_table(spec, load_ts)
         table_links = by_table.get(name, [])
         dims = {}
         for link in table_links:
@@ -109,8 +109,9 @@ def load_specs(
                 if target not in written:
                     raise ValueError(f"{name} links to {target}, which is not loaded before it")
                 dims[target] = warehouse.read_parts([p.path for p in written[target]])
-        df = link_table(df, table_links, dims)
-        part = warehouse.write_part(name, df, run_id)
+        with scratch_tables(warehouse.spark):
+            df = link_table(build_table(spec, load_ts), table_links, dims)
+            part = warehouse.write_part(name, df, run_id)
         warehouse.record_run(run_id, name, [part])
         written[name] = [part]
         fresh += 1
@@ -184,7 +185,8 @@ def add_part(
     while True:
         version = warehouse.version(table)
         parts = warehouse.parts(table) or []
-        part = write(max([p.max_key for p in parts if p.max_key is not None], default=0) + 1)
+        with scratch_tables(warehouse.spark):
+            part = write(max([p.max_key for p in parts if p.max_key is not None], default=0) + 1)
         try:
             warehouse.publish(table, [*parts, part], based_on=version, batches=batches)
         except TableChanged:

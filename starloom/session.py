@@ -1,7 +1,9 @@
 """Session helpers: a session for command-line runs and the shared scratch folder.
 
 Jobs cut lineage with ``DataFrame.checkpoint`` and write intermediate tables
-into the folder the cluster names in ``spark.checkpoint.dir``. On a cluster that
+into the folder the cluster names in ``spark.checkpoint.dir``. Those tables go
+when the ``scratch_tables`` block ends that they were written in, or else with
+the session. On a cluster that
 folder must be shared storage (HDFS, object store). Only a local-mode session
 without the setting gets a private temporary folder.
 """
@@ -10,8 +12,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_open_block: ContextVar[list[str] | None] = ContextVar("scratch folders of the open block", default=None)
 
 
 def build_session(master: str | None = None, app_name: str = "starloom") -> SparkSession:
@@ -58,3 +65,42 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def delete_at_end(spark: SparkSession, path: str) -> None:
+    """Have ``path``, a folder made by this session, deleted when the session's JVM ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``staged`` writes inside this block when it ends.
+
+    Whatever reads them must be written or collected by then.
+    """
+    paths: list[str] = []
+    outer = _open_block.set(paths)
+    try:
+        yield
+    finally:
+        _open_block.reset(outer)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to shared scratch storage and read back.
+
+    What follows can read the rows several times without computing them again,
+    always sees the same values, and survives lost executors.
+    """
+    path = scratch_path(df.sparkSession, label)
+    block = _open_block.get()
+    if block is None:
+        delete_at_end(df.sparkSession, path)
+    else:
+        block.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -290,7 +290,7 @@ def test_chain_tops_matches_a_walk_on_a_deep_chain(spark):
 def test_key_partitions_follow_the_row_count(spark):
     df = spark.range(1000).select((F.col("id") % 37).alias("a"), F.col("id").alias("b"))
     keyed = assign_surrogate_key(df, ["a", "b"], "SK", rows_per_partition=100)
-    assert keyed.rdd.getNumPartitions() >= 10
+    assert len(keyed.inputFiles()) >= 10  # one stored file per range
     got = sorted((r["SK"], r["a"], r["b"]) for r in keyed.collect())
     assert [g[0] for g in got] == list(range(1, 1001))
     assert [(g[1], g[2]) for g in got] == sorted((b % 37, b) for b in range(1000))
