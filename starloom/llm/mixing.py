@@ -21,7 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.tables import WORD_PATTERN, read_table, row_place, staged, stored
+from starloom.llm.tables import WORD_PATTERN, read_table, row_place, stored
+from starloom.session import staged
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3

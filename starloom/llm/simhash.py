@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components, local_roots
-from starloom.llm.tables import extended_schema, read_table, row_place, staged, stored
+from starloom.llm.tables import extended_schema, read_table, row_place, stored
 from starloom.llm.text_blocks import as_bytes
+from starloom.session import staged
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4

@@ -1,4 +1,4 @@
-"""Reading source tables and keeping intermediate tables on shared storage."""
+"""Reading source tables and telling their rows apart."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.session import scratch_path
+from starloom.session import staged
 
 #: Word separators of every operator here: the space and the ASCII controls from tab to carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -18,24 +18,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def delete_at_end(spark: SparkSession, path: str) -> None:
-    """Have ``path``, a folder made by this session, deleted when the session's JVM ends."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to shared scratch storage and read back.
-
-    What follows can read the rows several times without computing them again,
-    always sees the same values, and survives lost executors.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    delete_at_end(df.sparkSession, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_place(stored_rows: DataFrame) -> Column:
     """Which file a row stands in, as a hash of its path, and where in that file.
 

@@ -26,8 +26,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.tables import delete_at_end, read_table
-from starloom.session import scratch_path
+from starloom.llm.tables import read_table
+from starloom.session import delete_at_end, scratch_path
 
 COMPRESSION = 1
 SAME_READ_GAP = 1 << 16
