@@ -105,17 +105,25 @@ def _shared_definition(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def token_ids(spark: SparkSession, tokenizer_path: str, text: str = "text") -> Column:
-    """The token ids of a text column as an array; a null text has none."""
+def encoded(spark: SparkSession, tokenizer_path: str, text: str = "text") -> Column:
+    """The ``token_ids`` of a text column and whether they decode to it (``decodes``), as a struct; a null text is empty.
+
+    Both come from one function, so that a task needs one Python worker with one tokenizer.
+    """
     definition = _shared_definition(spark, tokenizer_path)
 
     def encode(texts: pa.Array) -> pa.Array:
         codec = _tokenizer(definition.value)
-        ids = [codec.encode(t.as_py().decode()) for t in as_bytes(texts)]
+        ids, decodes = [], []
+        for value in as_bytes(texts):
+            whole = value.as_py().decode()
+            ids.append(codec.encode(whole).astype(np.int32))
+            decodes.append(codec.decode(ids[-1]) == whole)
         offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32))
+        lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
+        return pa.StructArray.from_arrays([lists, pa.array(decodes, pa.bool_())], ["token_ids", "decodes"])
 
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(F.col(text).cast("binary"))
+    return F.arrow_udf(encode, "token_ids array<int>, decodes boolean").asNondeterministic()(F.col(text).cast("binary"))
 
 
 def token_text(spark: SparkSession, tokenizer_path: str, ids: str) -> Column:
@@ -131,10 +139,8 @@ def token_text(spark: SparkSession, tokenizer_path: str, ids: str) -> Column:
 
 def tokenized(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id, lang and source of every document with its token ids, and whether they decode to its text."""
-    spark = documents.sparkSession
-    encoded = documents.select("doc_id", "lang", "source", "text", token_ids(spark, tokenizer_path).alias("token_ids"))
-    same = token_text(spark, tokenizer_path, "token_ids") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("decodes"))
+    coded = documents.select("doc_id", "lang", "source", encoded(documents.sparkSession, tokenizer_path).alias("coded"))
+    return coded.select("doc_id", "lang", "source", F.size("coded.token_ids").alias("n_tokens"), "coded.token_ids", "coded.decodes")
 
 
 def round_trips(spark: SparkSession, documents: DataFrame, tokenizer_path: str) -> DataFrame:

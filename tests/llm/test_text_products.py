@@ -96,8 +96,10 @@ def test_tokens_equal_those_of_the_whole_text(documents):
         ids = codec.encode(text, part_chars=40)
         assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
         assert codec.decode(ids) == text
-    rows = bpe.tokenized(documents, path).collect()
+    found = bpe.tokenized(documents, path)
+    rows = found.withColumn("again", bpe.token_text(documents.sparkSession, path, "token_ids")).collect()
     assert len(rows) == documents.count() and all(r.decodes for r in rows)
+    assert Counter(r.again for r in rows) == Counter(r.text or "" for r in documents.collect())
     texts = {r.doc_id: r.text for r in documents.collect()}
     long = next(r for r in rows if r.doc_id == 64)
     assert long.token_ids == plain.encode(texts[64], add_special_tokens=False).ids
