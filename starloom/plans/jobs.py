@@ -317,7 +317,7 @@ def list_warehouse_tables(spark: SparkSession, source_dir: str, *, load_ts=DEFAU
 
 
 def read_back_product(
-    spark: SparkSession, source_dir: str, key: str = "8", *, load_ts=DEFAULT_LOAD_TS, target=None
+    spark: SparkSession, source_dir: str, key: str = "1008", *, load_ts=DEFAULT_LOAD_TS, target=None
 ) -> DataFrame:
     """After loading Product, read it back by name (any case) and return product ``key``."""
     number = parse_whole_number(key)

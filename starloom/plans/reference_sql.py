@@ -275,7 +275,7 @@ FULL_REFRESH_COUNTS_SQL = " UNION ALL ".join(
         ("Order_Details", ORDER_DETAILS_FACT_SQL), ("Sales_Target", SALES_TARGET_FACT_SQL),
     ]
 )
-PRODUCT_8_SQL = f"SELECT * FROM {_PRODUCT} WHERE PRODUCT_id = 8"
+PRODUCT_1008_SQL = f"SELECT * FROM {_PRODUCT} WHERE PRODUCT_id = 1008"
 ORDER_100008_SQL = f"SELECT * FROM {_ORDERS} WHERE ORDER_TABLE_id = 100008"
 ORDER_LINES_STAR_SQL = (
     "SELECT d.SK_ORDER_DETAIL_id, d.ORDER_TABLE_id, o.ORDER_DATE_date, o.SK_SALES_STAFF_id, "
@@ -552,7 +552,7 @@ QUERIES = {
     "relink_after_dimension_append": RELINK_AFTER_STAFF_APPEND_SQL,
     "full_refresh": FULL_REFRESH_COUNTS_SQL,
     "full_refresh_restart": FULL_REFRESH_COUNTS_SQL,
-    "read_back_product": PRODUCT_8_SQL,
+    "read_back_product": PRODUCT_1008_SQL,
     "read_back_order": ORDER_100008_SQL,
     "order_lines_star": ORDER_LINES_STAR_SQL,
     "resolve_links": LINK_COUNTS_SQL,

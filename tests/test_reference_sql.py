@@ -77,3 +77,9 @@ def test_job_matches_reference(spark, small_dir, name):
     columns, expected = duckdb_rows(QUERIES[name], small_dir)
     assert df.columns == columns
     assert as_bag(df.collect()) == as_bag(expected)
+
+
+def test_the_product_read_back_by_default_exists(spark, small_dir):
+    columns, (expected,) = duckdb_rows(QUERIES["read_back_product"], small_dir)
+    (row,) = jobs.read_back_product(spark, small_dir).collect()
+    assert row["PRODUCT_id"] == expected[columns.index("PRODUCT_id")] == 1008
