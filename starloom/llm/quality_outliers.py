@@ -7,8 +7,11 @@ Texts too far from that centre, by Mahalanobis distance, are rejected.
 
 Vectors are rounded to hundredths and counted, so that an estimate over all
 texts of a source, however many, works on a bounded number of distinct vectors.
-A source with few texts in a language uses the estimate of the whole language,
-and a rare language that of all texts.
+The centre is always that of a source's own texts in a language, however few.
+Their spread is blended with that of the whole language, and the language's with
+that of all texts, each as if it came from a fixed number of further texts. So
+few texts that differ from the rest are judged by their own norm; the only text
+of its language and source is one itself.
 """
 
 from __future__ import annotations
@@ -33,7 +36,8 @@ SYMBOLS = b"#*$%&|<>"
 LEAST_SPREAD = (0.08, 0.05, 0.1, 0.1)
 #: A normal text is farther out than this once in ten thousand (chi-square, four degrees of freedom).
 MOST_DISTANCE = 23.51
-LEAST_TEXTS = 200
+#: The spread of the wider group counts as much as that of so many texts.
+PRIOR_TEXTS = 50
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
@@ -120,7 +124,7 @@ def _half_correction() -> float:
 
 
 def robust_estimate(vectors: np.ndarray, counts: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and inverse covariance of the closest half of the counted vectors.
+    """Centre and covariance of the closest half of the counted vectors.
 
     Starts from medians and goes on from each half to the half closest to its
     own centre, which never raises the covariance's determinant.
@@ -140,12 +144,22 @@ def robust_estimate(vectors: np.ndarray, counts: np.ndarray, rounds: int = 30) -
     for _ in range(rounds):
         centre = weights @ vectors / half
         away = vectors - centre
-        inverse = np.linalg.inv((away * weights[:, None]).T @ away / half * _half_correction() + floor)
-        better = closest(np.einsum("ij,jk,ik->i", away, inverse, away))
+        spread = (away * weights[:, None]).T @ away / half * _half_correction() + floor
+        better = closest(np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread), away))
         if np.array_equal(better, weights):
             break
         weights = better
-    return centre, inverse
+    return centre, spread
+
+
+def blended_inverse(texts: np.ndarray, spreads: np.ndarray, wider_texts: np.ndarray, wider: np.ndarray, widest: np.ndarray) -> np.ndarray:
+    """Inverse covariances of groups, each blended with its wider group's and that with the widest's.
+
+    A centre of few texts is uncertain itself, which adds to the distances from it.
+    """
+    blend = lambda n, own, prior: (n * own + PRIOR_TEXTS * prior) / (n + PRIOR_TEXTS)
+    n, wider_n = texts[:, None, None], wider_texts[:, None, None]
+    return np.linalg.inv(blend(n, spreads, blend(wider_n, wider, widest)) * (1 + 2 / n))
 
 
 def fit_estimates(measured: DataFrame) -> DataFrame:
@@ -164,26 +178,35 @@ def fit_estimates(measured: DataFrame) -> DataFrame:
 
     def estimate(group: pd.DataFrame) -> pd.DataFrame:
         of = group.iloc[0]
-        centre = inverse = None
-        if of["level"] == 2 or group["count"].sum() >= LEAST_TEXTS:
-            centre, inverse = robust_estimate(np.stack(group["vector"]), group["count"].to_numpy())
-            inverse = inverse.ravel()
-        return pd.DataFrame({"level": [of["level"]], "lang": [of["lang"]], "source": [of["source"]], "centre": [centre], "inverse": [inverse]})
+        centre, spread = robust_estimate(np.stack(group["vector"]), group["count"].to_numpy())
+        return pd.DataFrame({
+            "level": [of["level"]], "lang": [of["lang"]], "source": [of["source"]],
+            "texts": [group["count"].sum()], "centre": [centre], "spread": [spread.ravel()],
+        })
 
     fitted = staged(
         wider.select("of.*", "vector", "count").groupBy("level", "lang", "source").applyInPandas(
-            estimate, "level int, lang string, source string, centre array<double>, inverse array<double>"
+            estimate, "level int, lang string, source string, texts long, centre array<double>, spread array<double>"
         ),
         "outlier-estimates",
     )
-    at = lambda level, *keys: fitted.where(F.col("level") == level).select(*keys, F.struct("centre", "inverse").alias(f"of{level}"))
-    own, by_lang, overall = at(0, "lang", "source"), at(1, F.col("lang").alias("same")), at(2, F.lit(0).alias("all"))
-    usable = lambda level: F.when(F.col(f"of{level}.centre").isNotNull(), F.col(f"of{level}"))
+    at = lambda level, *columns: fitted.where(F.col("level") == level).select(*columns)
+    own = at(0, "lang", "source", "texts", "centre", "spread")
+    by_lang = at(1, F.col("lang").alias("same"), F.col("texts").alias("lang_texts"), F.col("spread").alias("lang_spread"))
+    overall = at(2, F.lit(0).alias("all"), F.col("spread").alias("all_spread"))
+
+    @F.pandas_udf("array<double>")
+    def inverse(texts: pd.Series, spread: pd.Series, lang_texts: pd.Series, lang_spread: pd.Series, all_spread: pd.Series) -> pd.Series:
+        square = lambda spreads: np.array(spreads.tolist()).reshape(-1, len(LEAST_SPREAD), len(LEAST_SPREAD))
+        found = blended_inverse(texts.to_numpy(), square(spread), lang_texts.to_numpy(), square(lang_spread), square(all_spread))
+        return pd.Series([x.ravel() for x in found], dtype=object)
+
     return (
-        own.join(by_lang, F.col("lang").eqNullSafe(F.col("same")), "left")
+        own.join(by_lang, F.col("lang").eqNullSafe(F.col("same")))
         .withColumn("all", F.lit(0))
-        .join(overall, "all", "left")
-        .select("lang", "source", F.coalesce(usable(0), usable(1), usable(2)).alias("estimate"))
+        .join(overall, "all")
+        .withColumn("inverse", inverse("texts", "spread", "lang_texts", "lang_spread", "all_spread"))
+        .select("lang", "source", F.struct("centre", "inverse").alias("estimate"))
     )
 
 

@@ -134,6 +134,19 @@ def test_outliers_go_and_clean_texts_stay(spark, documents):
     assert not {60, 61, 62, 63, None} & {r.doc_id for r in odd.collect()}
 
 
+def test_few_texts_are_judged_by_their_own_norm(spark):
+    from tests.llm.conftest import prose
+
+    # Made-up texts: small sources and a rare language with a symbol after three words in ten, and junk among them.
+    marked = lambda n: prose(n, 120).replace(" ", "# ", 36)
+    clean = [(n, prose(n, 120), "en", "plain") for n in range(300)]
+    clean += [(1000 + n, marked(n), "en", "marked") for n in range(150)]
+    clean += [(2000 + n, marked(n), "en", "few") for n in range(5)] + [(3000 + n, marked(n), "rare", None) for n in range(20)]
+    junk = [(9000 + n, prose(n, 120).replace(" ", "%%% "), "en", source) for n, source in enumerate(["plain", "marked", "few"])]
+    table = spark.createDataFrame(clean + junk, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_outliers.keep_good_texts(table).collect()} == {row[0] for row in clean}
+
+
 def test_empty_tables_stay_empty(no_documents):
     for keep in (quality_outliers.keep_good_texts, simhash.keep_one_of_each_group, repeated_passages.without_repeated_passages):
         result = keep(no_documents)
