@@ -1,12 +1,16 @@
 """Document fingerprints that keep every shingle hash below a fixed fraction.
 
 A fingerprint is the sorted set of those 32-bit hashes of a text's word shingles
-that fall into the lowest eighth of all hashes. Whether a shingle is kept
-depends on nothing but itself, so the union of two fingerprints is that of both
-texts together, and the share of a short text's hashes that a long text also has
-estimates how much of the short text the long one contains. A text with words
-also keeps its smallest hash, so that only texts without words have an empty
-fingerprint.
+that fall into the lower half of all hashes. Whether a shingle is kept depends
+on nothing but itself, so the share of a short text's hashes that a long text
+also has estimates how much of the short text the long one contains. A text with
+words but no hash in that half keeps its smallest one, so that only texts
+without words have an empty fingerprint.
+
+A longer text drops that one hash, so a text that it contains whole then counts
+as not contained. With shingles of five words this befalls about half of the
+texts of 5 words, 6 % at 8 words, 0.4 % at 12 and none to speak of from 20 on. A
+text shorter than a shingle is only like texts of the same words.
 """
 
 from __future__ import annotations
@@ -19,21 +23,25 @@ from pyspark.sql import functions as F
 from starloom.llm.text_blocks import text_blocks
 
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 0.125
+KEPT_FRACTION = 0.5
+
+
+def _limit(fraction: float) -> np.uint64:
+    return np.uint64(int(fraction * (1 << 32)))
 
 
 def _hash_sets(texts: pa.Array, shingle_words: int, fraction: float) -> pa.Array:
     found = []
     for block in text_blocks(texts):
         _, of, hashes = block.windows(shingle_words, whole_if_shorter=True)
-        keep = hashes < np.uint64(int(fraction * (1 << 64)))
+        hashes = hashes >> np.uint64(32)
+        keep = hashes < _limit(fraction)
         starts = np.searchsorted(of, np.arange(len(block)))
         worded = block.word_counts > 0
         if len(hashes):
             lowest = np.minimum.reduceat(hashes, starts[worded])
             keep |= hashes == np.repeat(lowest, np.diff(np.append(starts[worded], len(hashes))))
-        # The lowest bits are as random as the highest, on which the choice was made.
-        keys = np.unique((of[keep].astype(np.uint64) << np.uint64(32)) | (hashes[keep] & np.uint64(0xFFFFFFFF)))
+        keys = np.unique((of[keep].astype(np.uint64) << np.uint64(32)) | hashes[keep])
         ends = np.searchsorted(keys, np.arange(len(block) + 1).astype(np.uint64) << np.uint64(32))
         values = (keys & np.uint64(0xFFFFFFFF)).astype(">u4").tobytes()
         found += [values[4 * a : 4 * b] for a, b in zip(ends, ends[1:])]
@@ -53,11 +61,16 @@ def _hashes(value: bytes | None) -> np.ndarray:
     return np.frombuffer(value or b"", ">u4")
 
 
-def merged(one: str, other: str) -> Column:
-    """The fingerprint of two texts together, from those of each."""
+def merged(one: str, other: str, fraction: float = KEPT_FRACTION) -> Column:
+    """The fingerprint of the shingles of two texts together, from those of each, made with the same ``fraction``."""
+
+    def union(x: bytes | None, y: bytes | None) -> bytes:
+        both = np.union1d(_hashes(x), _hashes(y))
+        # A hash beyond the fraction stays only if there is no other.
+        return both[: max(1, np.searchsorted(both, _limit(fraction)))].astype(">u4").tobytes()
 
     def unions(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([np.union1d(_hashes(x.as_py()), _hashes(y.as_py())).astype(">u4").tobytes() for x, y in zip(a, b)], pa.binary())
+        return pa.array([union(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.binary())
 
     return F.arrow_udf(unions, "binary")(F.col(one), F.col(other))
 

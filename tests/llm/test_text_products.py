@@ -89,6 +89,18 @@ def test_fingerprints_estimate_containment_and_merge(spark):
     assert set(np.frombuffer(found[1].both, ">u4")) == {*np.frombuffer(found[1].a, ">u4"), *np.frombuffer(found[1].b, ">u4")}
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    from tests.llm.conftest import prose
+
+    parts = [prose(n, 12) for n in range(400)]
+    rows = [(part, f"{prose(1000 + n, 300)} {part} {prose(2000 + n, 300)}") for n, part in enumerate(parts)]
+    found = spark.createDataFrame(rows, "part string, whole string").withColumns(
+        {"a": sketches.fingerprint("part"), "b": sketches.fingerprint("whole")}
+    ).withColumns({"share": sketches.containment("a", "b"), "both": sketches.merged("a", "b")}).collect()
+    assert sum(r.share == 1 for r in found) >= 0.98 * len(found)
+    assert all(r.both == r.b for r in found)
+
+
 def test_tokens_equal_those_of_the_whole_text(documents):
     path = bpe.tokenizer_file()
     codec, plain = bpe.ByteBpe(open(path, "rb").read()), Tokenizer.from_file(path)
