@@ -90,7 +90,11 @@ def ball(bits: int, radius: int) -> int:
 def meeting_pairs(
     values: np.ndarray, owners: np.ndarray, budget: np.ndarray, bits: int, at_once: int = VARIANTS_AT_ONCE
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of owners that meet on a variant, in a chain for each variant.
+    """Pairs of owners that meet on a variant: one of each variant's owners with every other.
+
+    That one has flips to spare, if any has. With an odd distance only such an
+    owner is sure to be close to all others, and every close pair meets on a
+    variant that one of the two reaches with flips to spare.
 
     ``values`` agree above their lowest ``bits`` bits, of which each may still
     flip ``budget``. Too many variants are made in two halves, by the next bit.
@@ -110,13 +114,14 @@ def meeting_pairs(
                 bits - 1, at_once,
             )
         return
-    variants, of = [], []
+    variants, of, spent = [], [], []
     for flips in range(len(sizes)):
         able = budget >= flips
         masks = _flips(bits, flips)
         variants.append((values[able][:, None] ^ masks).ravel())
         of.append(np.repeat(owners[able], len(masks)))
-    variants, of = np.concatenate(variants), np.concatenate(of)
+        spent.append(np.repeat(budget[able] == flips, len(masks)))
+    variants, of, spent = np.concatenate(variants), np.concatenate(of), np.concatenate(spent)
     ordered = np.sort(variants)
     met = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(met):
@@ -125,9 +130,10 @@ def meeting_pairs(
     place = lambda v: ((v * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
     seen[place(met)] = True
     likely = np.flatnonzero(seen[place(variants)])
-    likely = likely[np.argsort(variants[likely], kind="stable")]
-    same = variants[likely[1:]] == variants[likely[:-1]]
-    yield of[likely[:-1][same]], of[likely[1:][same]]
+    likely = likely[np.lexsort((spent[likely], variants[likely]))]
+    same = np.concatenate(([False], variants[likely[1:]] == variants[likely[:-1]]))
+    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(likely))))
+    yield of[likely[first[same]]], of[likely[same]]
 
 
 def leading_bits(fingerprints: int, radius: int) -> int:

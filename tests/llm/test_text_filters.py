@@ -62,6 +62,21 @@ def test_variants_made_in_parts_meet_alike():
     assert root(whole) == root(parts)
 
 
+@pytest.mark.parametrize("most_bits", [1, 2, 3, 4])
+def test_every_close_pair_is_connected(most_bits):
+    random = np.random.default_rng(most_bits)
+    cases = [np.array([0b0101, 0b1000, 0b1100, 0b1101], np.uint64)]
+    cases += [np.unique(random.integers(0, 1 << 10, n, dtype=np.uint64)) for n in (5, 10, 20, 40, 80) for _ in range(20)]
+    for values in cases:
+        n = len(values)
+        close = np.bitwise_count(values[:, None] ^ values) <= most_bits
+        for at_once in (1 << 22, 50):
+            pairs = simhash.meeting_pairs(values, np.arange(n), np.full(n, (most_bits + 1) // 2), 10, at_once)
+            a, b = np.concatenate([np.zeros((2, 0), int), *map(np.stack, pairs)], axis=1)
+            linked = close[a, b]
+            assert simhash.local_roots(n, a[linked], b[linked]).tolist() == simhash.local_roots(n, *np.nonzero(close)).tolist()
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(900, 901), (901, 901)], "a long, b long"))
     roots = {r.node: r.root for r in connected_components(links).collect()}
