@@ -8,16 +8,13 @@ from pathlib import Path
 
 import pytest
 
+from helpers import data_dir
+
 ROOT = str(Path(__file__).resolve().parents[1])
 sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYTHONPATH")] if p)
 
 
-def data_dir(scale: str) -> str:
-    """Folder of the given tables at ``scale`` (``sf0.001``, ``sf0.01``, ``sf0.1``)."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
