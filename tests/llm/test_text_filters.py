@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.llm import quality_outliers, repeated_passages, simhash
 from starloom.llm.components import connected_components
 from starloom.llm.tables import row_place
+from tests.llm.texts import prose
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -135,8 +136,6 @@ def test_statistics_equal_plain_counts(documents):
 
 
 def test_outliers_go_and_clean_texts_stay(spark, documents):
-    from tests.llm.conftest import prose
-
     clean = [(n, prose(n, 120), "en", "s") for n in range(300)]
     # Made-up junk: symbols after each word, and words run together.
     junk = [(1000 + n, prose(n, 120).replace(" ", "%%% " if n % 2 else "xxxxxxxx "), "en", "s") for n in range(40)]
@@ -150,8 +149,6 @@ def test_outliers_go_and_clean_texts_stay(spark, documents):
 
 
 def test_few_texts_are_judged_by_their_own_norm(spark):
-    from tests.llm.conftest import prose
-
     # Made-up texts: small sources and a rare language with a symbol after three words in ten, and junk among them.
     marked = lambda n: prose(n, 120).replace(" ", "# ", 36)
     clean = [(n, prose(n, 120), "en", "plain") for n in range(300)]
@@ -170,8 +167,6 @@ def test_empty_tables_stay_empty(no_documents):
 
 def test_choices_hold_when_files_are_split_anew(spark, tmp_path):
     from starloom.llm import mixing
-    from tests.llm.conftest import prose
-
     rows = [(n, prose(n // 2, 60), f"s{n % 2}") for n in range(400)]
     path = str(tmp_path / "copies.parquet")
     spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4).write.option("parquet.block.size", 4096).parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import bpe, chat, mixing, quality_model, shard_tree, sketches, warc
+from tests.llm.texts import prose
 
 
 def test_growing_moves_rows_only_into_the_new_shard(documents):
@@ -76,8 +77,6 @@ def test_neighbouring_ranges_are_read_together():
 
 
 def test_fingerprints_estimate_containment_and_merge(spark):
-    from tests.llm.conftest import prose
-
     part, more = prose(1, 4000), prose(2, 30000)
     rows = [(part, part + " " + more), (part, more), (part, part), ("", None), ("word", ""), ("word", "word")]
     marked = spark.createDataFrame(rows, "one string, two string").withColumns(
@@ -90,8 +89,6 @@ def test_fingerprints_estimate_containment_and_merge(spark):
 
 
 def test_short_texts_are_found_in_long_ones(spark):
-    from tests.llm.conftest import prose
-
     parts = [prose(n, 12) for n in range(400)]
     rows = [(part, f"{prose(1000 + n, 300)} {part} {prose(2000 + n, 300)}") for n, part in enumerate(parts)]
     found = spark.createDataFrame(rows, "part string, whole string").withColumns(
@@ -136,8 +133,6 @@ def test_chat_texts_can_be_read_back(spark):
 
 
 def test_classifier_holds_on_unseen_texts(spark, documents):
-    from tests.llm.conftest import prose
-
     # Made-up junk: one word over and over, a different one in each text.
     rows = [(n, prose(n, 90) if n % 3 else f"w{n} " * 90, int(n % 3 > 0)) for n in range(240)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
