@@ -40,7 +40,7 @@ LEAST_DEPTH = 4
 MOST_DEPTH = 8
 REGION_SETS = 8
 #: Sets of each dense region that all its members are compared with.
-CENTRES = 8
+CENTRES = 32
 #: Orders whose direct neighbours are confirmed first.
 FIRST_TREES = 3
 TASK_ROWS = 400_000
