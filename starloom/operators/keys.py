@@ -5,19 +5,17 @@ Dense keys without a single-task window
 ``row_number() OVER (ORDER BY ...)`` with no partition sends every row to one
 task. Instead:
 
-1. Each input partition is sorted on all columns and every row gets a
-   tie-breaker from ``monotonically_increasing_id()``. A partition's rows
-   are the same on every run even when they come out of a shuffle (only
-   their order is not), so sorting first makes the tie repeatable without
-   writing the input out. The tie tells exact copies apart, so a hot group
+1. The rows are stored once in scratch space and counted while they are written,
+   so the input, with all its joins, is computed a single time. A table that fits
+   one partition is sorted there, and a row's position gives its key.
+2. Otherwise the stored rows are range-partitioned and sorted on the order columns.
+   ``monotonically_increasing_id()`` tells exact copies apart, so a hot group
    of copies is spread over many partitions instead of landing in one task.
-2. The rows are range-partitioned and sorted on the order columns, then the
-   tie: a total order, so the layout is balanced and repeatable. The number
-   of partitions follows the row count and is explicit, so adaptive
+   The number of partitions follows the row count and is explicit, so adaptive
    execution cannot merge them.
 3. Each row is tagged with ``monotonically_increasing_id()`` again, whose
    upper bits are the partition index and lower bits the row's position in
-   it, and the rows are stored once in scratch space, which fixes the layout.
+   it, and the rows are stored once more, which fixes the layout.
 4. A per-partition count (one row per partition, so its size is bounded by
    the partition count) gives each partition its starting offset, which is
    broadcast back. The key is offset + position.
@@ -31,7 +29,7 @@ import datetime as _dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.session import staged
@@ -60,28 +58,33 @@ def assign_surrogate_key(
     Text compares by code point. Rows equal in every ``order_by`` column are
     numbered in the order of the remaining columns; exact copies get
     consecutive numbers. The new column comes first when ``first``, else
-    last. Without ``num_partitions`` a count that reads no columns decides:
+    last. Without ``num_partitions`` the number of rows decides:
     partitions hold at most about ``rows_per_partition`` rows, and smaller tables
     use up to ``spark.sql.shuffle.partitions`` partitions of at least
     ``_FEWEST_ROWS`` rows, so a small table stays one file. The returned frame
-    reads a scratch table written by this call.
+    reads scratch tables written by this call.
     """
     spark = df.sparkSession
     columns = list(df.columns)
     others = [c for c in columns if c not in set(order_by)]
     tie, pos = "__sl_tie", "__sl_pos"
+    counted = Observation()
+    stored = staged(df.observe(counted, F.count(F.lit(1)).alias("rows")), "keys")
     if num_partitions:
         parts = int(num_partitions)
     else:
-        rows = df.count()
+        rows = counted.get["rows"]
         usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
         parts = max(1, min(usual, rows // _FEWEST_ROWS), math.ceil(rows / max(1, rows_per_partition)))
-    tied = df.sortWithinPartitions(*[_q(c).asc_nulls_first() for c in columns]).withColumn(
-        tie, F.monotonically_increasing_id()
-    )
-    sort_cols = [_q(c).asc_nulls_first() for c in [*order_by, *others]] + [F.col(tie).asc()]
+    sort_cols = [_q(c).asc_nulls_first() for c in [*order_by, *others]]
+    rest = [_q(c) for c in columns]
+    if parts == 1:
+        keyed = stored.coalesce(1).sortWithinPartitions(*sort_cols).withColumn(name, F.monotonically_increasing_id() + start)
+        return keyed.select(_q(name), *rest) if first else keyed.select(*rest, _q(name))
+    sort_cols.append(F.col(tie).asc())
     ranged = (
-        tied.repartitionByRange(parts, *sort_cols)
+        stored.withColumn(tie, F.monotonically_increasing_id())
+        .repartitionByRange(parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn(pos, F.monotonically_increasing_id())
         .drop(tie)
@@ -98,7 +101,6 @@ def assign_surrogate_key(
     keyed = fixed.join(
         F.broadcast(offset_df), part == F.col("__sl_part"), "inner"
     ).withColumn(name, F.col("__sl_offset") + F.col(pos).bitwiseAND(F.lit(_POSITION_MASK)))
-    rest = [_q(c) for c in columns]
     return keyed.select(_q(name), *rest) if first else keyed.select(*rest, _q(name))
 
 

@@ -577,13 +577,11 @@ def _stream(spark, source_dir, table, source_table, build, dims_specs, links, *,
 
     src = extract_sources(spark, source_dir)
     wh = _warehouse(spark, target)
-    dims = {}
     if dims_specs:
         # Dimensions that are there keep their rows and versions.
         there = {name.lower() for name in wh.tables()}
         absent = {name: spec for name, spec in dims_specs(src).items() if name.lower() not in there}
         load_tables(spark, absent, DEFAULT_LOAD_TS, target=wh.root)
-        dims = {name: wh.read(name) for name in {l.target_table for l in links}}
     stream_load(
         spark,
         source_path or source_dir,
@@ -593,7 +591,6 @@ def _stream(spark, source_dir, table, source_table, build, dims_specs, links, *,
         lambda batch: build(src, batch),
         checkpoint_location=checkpoint_location or scratch_path(spark, f"stream-{source_table}"),
         links=links,
-        dimensions=dims,
         max_files_per_trigger=max_files_per_trigger,
         file_pattern=None if source_path else f"{source_table}.parquet",
     )

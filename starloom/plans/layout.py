@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from starloom.functions.suffix_types import suffix_type, typed_column
 from starloom.operators.keys import assign_surrogate_key, init_foreign_keys, load_time_literal
 from starloom.plans.tables import TableSpec
+from starloom.sources.warehouse import EXTRACT_TYPE
 
 # The load time every query uses unless the caller passes its own.
 DEFAULT_LOAD_TS = _dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -59,7 +60,10 @@ LAYOUT_SCHEMA = T.StructType(
 
 
 def typed_business_frame(spec: TableSpec) -> DataFrame:
-    """The business columns cast to their suffix types; a misfit or NULL key fails."""
+    """The business columns cast to their suffix types; a misfit or NULL key fails.
+
+    Each column notes the type it had before, so that a later load can be compared.
+    """
     spec.check_columns()
     types = {f.name: f.dataType for f in spec.frame.schema.fields}
     cols = []
@@ -69,11 +73,18 @@ def typed_business_frame(spec: TableSpec) -> DataFrame:
             col = F.when(
                 F.col(f"`{c}`").isNull(),
                 F.raise_error(F.lit(f"{spec.name}: NULL business key {c}")),
-            ).otherwise(col).alias(c)
-        cols.append(col)
+            ).otherwise(col)
+        cols.append(col.alias(c, metadata={EXTRACT_TYPE: types[c].simpleString()}))
     return spec.frame.select(*cols)
 
 
+def loaded_columns(spec: TableSpec) -> T.StructType:
+    """Names and types of the columns that ``build_table`` gives; reads no rows."""
+    slots = [T.StructField(f"SK_{c}", T.LongType()) for c in spec.foreign_keys]
+    own = [T.StructField(spec.surrogate_column, T.LongType()), T.StructField("Timestamp", T.TimestampNTZType())]
+    return T.StructType([*own, *typed_business_frame(spec).schema.fields, *slots])
+
+
 def build_table(
     spec: TableSpec,
     load_ts: _dt.datetime | str = DEFAULT_LOAD_TS,

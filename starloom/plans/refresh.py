@@ -2,7 +2,9 @@
 
 A full refresh builds every declared table from the sources, resolves the
 declared links of each fact against the dimensions written in the same run,
-and only then switches all tables to their new versions. Each finished table
+and only then switches all tables to their new versions, in one step. Rows that
+other writers, such as streams, have added since the refresh began are carried over
+with keys that follow the new ones. Each finished table
 is recorded under the run's id, so a refresh that was stopped part way and is
 started again with the same load time, settings and source files reuses what was
 finished and redoes the rest; the switch happens once everything is written. A
@@ -13,18 +15,23 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import init_foreign_keys
 from starloom.operators.links import Link, resolve_surrogate
-from starloom.plans.layout import DEFAULT_LOAD_TS, build_table, layout_rows
+from starloom.plans.layout import DEFAULT_LOAD_TS, build_table, layout_rows, typed_business_frame
 from starloom.plans.mapping import COLUMN_MAPPING
 from starloom.plans.tables import DEFAULT_LINKS, TableSpec, refresh_specs
 from starloom.session import scratch_tables
-from starloom.sources.warehouse import Part, TableChanged, Warehouse
+from starloom.sources.warehouse import Part, Snapshot, TableChanged, TableState, Warehouse, merged_columns, with_parts
+
+#: About how many bytes a merged file of a table has.
+MERGED_FILE_BYTES = 256 << 20
 
 
 class RefreshStopped(RuntimeError):
@@ -61,11 +68,10 @@ def link_table(
     links: Sequence[Link],
     dimensions: Mapping[str, DataFrame],
 ) -> DataFrame:
-    """Resolve each link of ``df``; a self-link uses ``df`` itself."""
+    """Resolve each link of ``df`` against its dimension, or against ``df`` itself where none is given."""
     out = df
     for link in links:
-        dim = dimensions.get(link.target_table, df) if link.foreign_table else df
-        out = resolve_surrogate(out, link.column, dim, link.target_column)
+        out = resolve_surrogate(out, link.column, dimensions.get(link.target_table, df), link.target_column)
     return out
 
 
@@ -108,12 +114,11 @@ def load_specs(
             if link.foreign_table and target != name:
                 if target not in written:
                     raise ValueError(f"{name} links to {target}, which is not loaded before it")
-                dims[target] = warehouse.read_parts([p.path for p in written[target]])
+                dims[target] = warehouse.read_parts(written[target])
         with scratch_tables(warehouse.spark):
             df = link_table(build_table(spec, load_ts), table_links, dims)
-            part = warehouse.write_part(name, df, run_id)
-        warehouse.record_run(run_id, name, [part])
-        written[name] = [part]
+            written[name] = warehouse.write_parts(name, df, run_id)
+        warehouse.record_run(run_id, name, written[name])
         fresh += 1
         if stop_after is not None and fresh >= stop_after:
             raise RefreshStopped(f"stopped after writing {fresh} tables")
@@ -131,6 +136,7 @@ def full_refresh(
     run_id: str | None = None,
     stop_after: int | None = None,
     specs: Mapping[str, TableSpec] | None = None,
+    before_switch: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Rebuild the declared tables into ``target`` and switch them together.
 
@@ -138,17 +144,70 @@ def full_refresh(
     not fit) raises before a table is switched. Tables of ``target`` that the
     run does not declare are left alone. Returns one row per written table
     with its row count.
+
+    ``sources`` have to hold what the tables were loaded with when the run began. Rows
+    added to a table after that, by appends or streams, are kept: see ``carry_over``.
+    If another refresh has switched a table meanwhile, this raises ``TableChanged``.
+    ``before_switch`` is called when all tables are written.
     """
     warehouse = Warehouse(spark, target)
     specs = specs if specs is not None else refresh_specs(sources, mapping)
     declared = [(name, spec.frame.columns) for name, spec in specs.items()]
     run_id = warehouse.open_run(run_id or run_id_for(spark, load_ts, sources, mapping, links, declared))
+    since = warehouse.begin_run(run_id)
     written = load_specs(warehouse, specs, load_ts, run_id, links=links, stop_after=stop_after)
-    warehouse.publish_all(written)
+    if before_switch:
+        before_switch()
+    carry_over(warehouse, since, written, specs, links, run_id)
     warehouse.close_run(run_id)
     return _count_report(spark, {n: sum(p.rows for p in parts) for n, parts in written.items()})
 
 
+def carry_over(
+    warehouse: Warehouse, since: Snapshot, written: Mapping[str, list[Part]],
+    specs: Mapping[str, TableSpec], links: Sequence[Link], run_id: str,
+) -> None:
+    """Switch all tables to the parts ``written``, keeping rows added after ``since``.
+
+    Added rows are those with keys above the table's largest one in ``since``. They are
+    written again with keys that follow the new ones, and their foreign keys are resolved
+    against the new dimensions. That repeats until no writer has added more in
+    the meantime, each time with the new rows alone.
+    """
+    parts = {name: list(own) for name, own in written.items()}
+    seen = {name: since.state(name).max_key for name in parts}
+    while True:
+        now = warehouse.snapshot()
+        for name, own in parts.items():
+            state = now.state(name)
+            if state.build != since.state(name).build:
+                raise TableChanged(f"another refresh has replaced {name}")
+            added = [p for p in state.parts if (p.max_key or 0) > seen[name]]
+            if not added:
+                continue
+            key = f"`{state.columns[0].name}`"
+            shift = max((p.max_key for p in own if p.max_key is not None), default=0) - seen[name]
+            rows = now.read(name, added).where(F.col(key) > seen[name]).withColumn(state.columns[0].name, F.col(key) + shift)
+            slots = [c for c in specs[name].foreign_keys if f"SK_{c}" in rows.columns]
+            table_links = [link for link in links if link.table == name]
+            dims = {link.target_table: warehouse.read_parts(parts[link.target_table]) for link in table_links if link.target_table in parts}
+            with scratch_tables(warehouse.spark):
+                rows = link_table(init_foreign_keys(rows, slots).select(*state.columns.fieldNames()), table_links, dims)
+                own += warehouse.write_parts(name, rows, run_id, label="added")
+            seen[name] = state.max_key
+
+        def switch(current: Snapshot) -> dict[str, TableState]:
+            if any(current.state(name).version != now.state(name).version for name in parts):
+                raise TableChanged("rows were added")
+            return {current.name(n): with_parts(n, current.state(n), own, rebuilt=True) for n, own in parts.items()}
+
+        try:
+            warehouse.commit(switch)
+        except TableChanged:
+            continue
+        return
+
+
 def append_rows(
     warehouse: Warehouse,
     spec: TableSpec,
@@ -156,42 +215,56 @@ def append_rows(
     *,
     links: Sequence[Link] = (),
     run_id: str | None = None,
-) -> Part:
+) -> list[Part]:
     """Append a new load of ``spec`` to its table, continuing the key sequence.
 
-    Nothing is deduplicated. The new rows are written as a new part and the
-    table switches to old parts plus the new one. If another writer switches the
-    table meanwhile, the rows are written again with keys that follow its rows.
+    Nothing is deduplicated. The rows may have more or fewer business columns than
+    the table: it gets the new ones, and whatever a row lacks is NULL. A column that
+    has another type than in the table, or comes from an extract where it had another
+    type, raises ``ColumnTypeChanged`` before anything is written. If another writer
+    switches the table meanwhile, the rows are written again with keys that
+    follow its rows.
     """
     table = warehouse.resolve_name(spec.name)
-    if warehouse.parts(table) is None:
+    if table not in warehouse.snapshot().tables:
         raise ValueError(f"{table} is not a published warehouse table")
-    dims = {
-        link.target_table: warehouse.read(link.target_table)
-        for link in links if link.foreign_table and link.target_table != table
-    }
 
-    def write(start: int) -> Part:
+    def write(now: Snapshot, start: int) -> list[Part]:
+        merged_columns(table, now.state(table).columns, typed_business_frame(spec).schema)
+        dims = {link.target_table: now.read(link.target_table) for link in links if link.target_table != table}
         df = link_table(build_table(spec, load_ts, start=start), links, dims)
-        return warehouse.write_part(table, df, run_id or new_run_id("append"), label="append")
+        return warehouse.write_parts(table, df, run_id or new_run_id("append"), label="append")
+
+    return add_parts(warehouse, table, write, links=links)
 
-    return add_part(warehouse, table, write)
 
+def add_parts(
+    warehouse: Warehouse, table: str, write: Callable[[Snapshot, int], list[Part]],
+    batches: Mapping[str, int] | None = None, *, links: Sequence[Link] = (),
+) -> list[Part]:
+    """Add what ``write`` writes to the table.
 
-def add_part(
-    warehouse: Warehouse, table: str, write: Callable[[int], Part], batches: Mapping[str, int] | None = None
-) -> Part:
-    """Write a part whose keys begin after the table's largest, and add it to the table."""
+    ``write`` gets the current version of the warehouse and the key that follows the
+    table's largest. It is called again if the table has changed by the time its parts
+    are there, or if a dimension that they link to was built anew and has other keys.
+    """
     while True:
-        version = warehouse.version(table)
-        parts = warehouse.parts(table) or []
+        now = warehouse.snapshot()
+        state = now.state(table)
         with scratch_tables(warehouse.spark):
-            part = write(max([p.max_key for p in parts if p.max_key is not None], default=0) + 1)
+            parts = write(now, state.max_key + 1)
+
+        def add(current: Snapshot) -> dict[str, TableState]:
+            rebuilt = [l.target_table for l in links if current.state(l.target_table).build != now.state(l.target_table).build]
+            if rebuilt or current.state(table).version != state.version:
+                raise TableChanged(f"{[*rebuilt, table][0]} has changed")
+            return {current.name(table): with_parts(table, state, (*state.parts, *parts), batches)}
+
         try:
-            warehouse.publish(table, [*parts, part], based_on=version, batches=batches)
+            warehouse.commit(add)
         except TableChanged:
             continue
-        return part
+        return parts
 
 
 def relink(
@@ -199,41 +272,69 @@ def relink(
     links: Sequence[Link],
     *,
     run_id: str | None = None,
-) -> dict[str, Part]:
-    """Resolve ``links`` again on the stored tables and switch the changed tables.
+) -> dict[str, list[Part]]:
+    """Resolve ``links`` again on the stored tables; returns the parts written.
 
-    Only foreign keys that are 0 can change. Each linked table is rewritten
-    as one new part; the dimensions are read as they were before this call. If
-    another writer switches a table meanwhile, this raises ``TableChanged``.
+    Only foreign keys that are 0 can change, so only parts that hold some are read,
+    and they are replaced only if a key was found. All tables are read from one version of
+    the warehouse. A table whose parts another writer replaces meanwhile is done again.
     """
-    by_table: dict[str, list[Link]] = {}
-    for link in links:
-        by_table.setdefault(warehouse.resolve_name(link.table), []).append(link)
-    versions = {table: warehouse.version(table) for table in by_table}
-    current = {}
-    for table, table_links in by_table.items():
-        current[table] = warehouse.read(table)
-        for link in table_links:
-            t = warehouse.resolve_name(link.target_table)
-            current.setdefault(t, warehouse.read(t))
     run_id = run_id or new_run_id("relink")
-    new_parts = {}
-    for table, table_links in by_table.items():
-        dims = {warehouse.resolve_name(l.target_table): current[warehouse.resolve_name(l.target_table)]
-                for l in table_links}
-        named = {l.target_table: dims[warehouse.resolve_name(l.target_table)] for l in table_links}
-        df = link_table(current[table], table_links, named)
-        new_parts[table] = warehouse.write_part(table, df, run_id, label="relink")
-    for table, part in new_parts.items():
-        warehouse.publish(table, [part], based_on=versions[table])
-    return new_parts
+    written = {}
+    for table in dict.fromkeys(warehouse.resolve_name(link.table) for link in links):
+        own = [link for link in links if link.table.lower() == table.lower()]
+        while table not in written:
+            now = warehouse.snapshot()
+            waiting = [p for p in now.state(table).parts if any(p.unresolved.get(link.surrogate_column) for link in own)]
+            written[table] = []
+            if not waiting:
+                break
+            dims = {link.target_table: now.read(link.target_table) for link in own}
+            with scratch_tables(warehouse.spark):
+                parts = warehouse.write_parts(table, link_table(now.read(table, waiting), own, dims), run_id, label="relink")
+            if _unresolved(parts) < _unresolved(waiting):
+                try:
+                    warehouse.exchange_parts(table, waiting, parts)
+                    written[table] = parts
+                except TableChanged:
+                    del written[table]
+    return written
+
+
+def _unresolved(parts: Iterable[Part]) -> int:
+    return sum(sum(p.unresolved.values()) for p in parts)
+
+
+def merge_parts(warehouse: Warehouse, table: str, *, file_bytes: int = MERGED_FILE_BYTES, run_id: str | None = None) -> list[Part]:
+    """Write the small parts of a table together into files of about ``file_bytes``; returns the new parts.
+
+    Parts of at least half that size stay as they are. No row changes, and each is seen
+    once at any time. Streams and appends may go on: what they add meanwhile stays
+    beside the merged parts. Merged rows are ordered by key, each file holding a range.
+    """
+    table, run_id = warehouse.resolve_name(table), run_id or new_run_id("merge")
+    while True:
+        now = warehouse.snapshot()
+        small = [p for p in now.state(table).parts if p.size < file_bytes / 2]
+        if len(small) < 2:
+            return []
+        rows, key = now.read(table, small), now.state(table).columns[0].name
+        files = math.ceil(sum(p.size for p in small) / file_bytes)
+        rows = rows.repartitionByRange(files, key) if files > 1 else rows.coalesce(1)
+        parts = warehouse.write_parts(table, rows.sortWithinPartitions(key), run_id, label="merged")
+        try:
+            warehouse.exchange_parts(table, small, parts)
+        except TableChanged:
+            continue
+        return parts
 
 
 def link_report(warehouse: Warehouse, links: Sequence[Link]) -> DataFrame:
     """Per link: rows resolved (positive), unresolved (0) and missing (NULL)."""
     from starloom.operators.links import link_counts
 
-    frames = [link_counts(warehouse.read(l.table), l) for l in links]
+    now = warehouse.snapshot()
+    frames = [link_counts(now.read(l.table), l) for l in links]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -242,9 +343,9 @@ def link_report(warehouse: Warehouse, links: Sequence[Link]) -> DataFrame:
 
 def unresolved_rows(warehouse: Warehouse, links: Sequence[Link]) -> DataFrame:
     """Every fact row whose link found no dimension row, with its business key."""
-    frames = []
+    frames, now = [], warehouse.snapshot()
     for l in links:
-        df = warehouse.read(l.table)
+        df = now.read(l.table)
         frames.append(
             df.where(F.col(f"`{l.surrogate_column}`") == 0).select(
                 F.lit(l.table).alias("table_name"),

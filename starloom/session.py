@@ -90,14 +90,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, *, keep: bool = False) -> DataFrame:
     """``df`` written once to shared scratch storage and read back.
 
     What follows can read the rows several times without computing them again,
-    always sees the same values, and survives lost executors.
+    always sees the same values, and survives lost executors. With ``keep`` the
+    rows outlast the open ``scratch_tables`` block.
     """
     path = scratch_path(df.sparkSession, label)
-    block = _open_block.get()
+    block = None if keep else _open_block.get()
     if block is None:
         delete_at_end(df.sparkSession, path)
     else:
