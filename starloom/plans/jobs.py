@@ -9,7 +9,8 @@ read back from it.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +32,10 @@ from starloom.operators.joins import (
     reconcile_coverage,
     reconcile_fills,
 )
-from starloom.operators.keys import latest_version, row_ordinal
+from starloom.operators.keys import latest_version, load_time_literal, row_ordinal
 from starloom.operators.links import Link
 from starloom.plans import tables as T
+from starloom.plans.changes import compared_with, keys_and_links, load_changes
 from starloom.plans.layout import DEFAULT_LOAD_TS, LAYOUT_SCHEMA, layout_rows
 from starloom.plans.mapping import COLUMN_MAPPING
 from starloom.plans.refresh import (
@@ -50,6 +52,7 @@ from starloom.session import checkpoint_dir, scratch_path
 from starloom.sources.extract import (
     SOURCE_SCHEMAS,
     Sources,
+    extract_later_sources,
     extract_report,
     extract_sources,
     raw_tables,
@@ -819,3 +822,38 @@ def team_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return staff.select("SALES_STAFF_CODE", "own_sales").join(
         teams.withColumnRenamed("own_sales", "team_sales"), "SALES_STAFF_CODE"
     ).select("SALES_STAFF_CODE", "team_size", "own_sales", "team_sales")
+
+
+# -- changed sources -----------------------------------------------------------
+
+
+def refresh_changed_sources(spark: SparkSession, source_dir: str, *, target=None) -> DataFrame:
+    """A refresh, then another one from the later sources into the same warehouse, and what it has changed.
+
+    One row per row of the ten tables: its key, its links and whether the first load had it.
+    """
+    wh = _warehouse(spark, target)
+    full_refresh(spark, extract_sources(spark, source_dir), wh.root, DEFAULT_LOAD_TS)
+    before = wh.snapshot()
+    full_refresh(spark, extract_later_sources(spark, source_dir), wh.root, SECOND_LOAD_TS)
+    now = wh.snapshot()
+    return _union(compared_with(before, now, name) for name in T.REFRESH_TABLES)
+
+
+def load_changed_rows(spark: SparkSession, source_dir: str, *, target=None) -> DataFrame:
+    """A refresh, then only new and changed rows of the later sources added as further versions.
+
+    One row per row of the ten tables: its key, its links and the load that brought it.
+    """
+    wh = _warehouse(spark, target)
+    full_refresh(spark, extract_sources(spark, source_dir), wh.root, DEFAULT_LOAD_TS)
+    load_changes(wh, T.refresh_specs(extract_later_sources(spark, source_dir)), SECOND_LOAD_TS)
+    now = wh.snapshot()
+    load = F.when(F.col("Timestamp") == load_time_literal(DEFAULT_LOAD_TS), 1).otherwise(2).alias("load")
+    return _union(
+        keys_and_links(now, name).select("table_name", "surrogate_key", "business_key", "links", load) for name in T.REFRESH_TABLES
+    )
+
+
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)

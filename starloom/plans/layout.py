@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,12 +59,11 @@ LAYOUT_SCHEMA = T.StructType(
 )
 
 
-def typed_business_frame(spec: TableSpec) -> DataFrame:
-    """The business columns cast to their suffix types; a misfit or NULL key fails.
+def typed_business_columns(spec: TableSpec) -> list[Column]:
+    """The business columns of ``spec.frame`` cast to their suffix types; a misfit or NULL key fails.
 
     Each column notes the type it had before, so that a later load can be compared.
     """
-    spec.check_columns()
     types = {f.name: f.dataType for f in spec.frame.schema.fields}
     cols = []
     for c in spec.business_columns:
@@ -75,7 +74,12 @@ def typed_business_frame(spec: TableSpec) -> DataFrame:
                 F.raise_error(F.lit(f"{spec.name}: NULL business key {c}")),
             ).otherwise(col)
         cols.append(col.alias(c, metadata={EXTRACT_TYPE: types[c].simpleString()}))
-    return spec.frame.select(*cols)
+    return cols
+
+
+def typed_business_frame(spec: TableSpec) -> DataFrame:
+    """The rows of ``spec`` with the columns of ``typed_business_columns``."""
+    return spec.check_columns().frame.select(*typed_business_columns(spec))
 
 
 def loaded_columns(spec: TableSpec) -> T.StructType:

@@ -136,7 +136,7 @@ def full_refresh(
     run_id: str | None = None,
     stop_after: int | None = None,
     specs: Mapping[str, TableSpec] | None = None,
-    before_switch: Callable[[], None] | None = None,
+    audit: Callable[[Mapping[str, DataFrame]], None] | None = None,
 ) -> DataFrame:
     """Rebuild the declared tables into ``target`` and switch them together.
 
@@ -148,7 +148,7 @@ def full_refresh(
     ``sources`` have to hold what the tables were loaded with when the run began. Rows
     added to a table after that, by appends or streams, are kept: see ``carry_over``.
     If another refresh has switched a table meanwhile, this raises ``TableChanged``.
-    ``before_switch`` is called when all tables are written.
+    ``audit`` gets the new tables when all are written; if it raises, the old ones stay.
     """
     warehouse = Warehouse(spark, target)
     specs = specs if specs is not None else refresh_specs(sources, mapping)
@@ -156,8 +156,8 @@ def full_refresh(
     run_id = warehouse.open_run(run_id or run_id_for(spark, load_ts, sources, mapping, links, declared))
     since = warehouse.begin_run(run_id)
     written = load_specs(warehouse, specs, load_ts, run_id, links=links, stop_after=stop_after)
-    if before_switch:
-        before_switch()
+    if audit:
+        audit({name: warehouse.read_parts(parts) for name, parts in written.items()})
     carry_over(warehouse, since, written, specs, links, run_id)
     warehouse.close_run(run_id)
     return _count_report(spark, {n: sum(p.rows for p in parts) for n, parts in written.items()})
@@ -252,7 +252,9 @@ def add_parts(
         now = warehouse.snapshot()
         state = now.state(table)
         with scratch_tables(warehouse.spark):
-            parts = write(now, state.max_key + 1)
+            parts = [p for p in write(now, state.max_key + 1) if p.rows]
+        if not parts and not batches:
+            return []
 
         def add(current: Snapshot) -> dict[str, TableState]:
             rebuilt = [l.target_table for l in links if current.state(l.target_table).build != now.state(l.target_table).build]

@@ -235,6 +235,85 @@ def raw_tables(spark: SparkSession, source_dir: str, names=None) -> dict[str, Da
     return {n: read_table(spark, f"{base}/{n}.parquet", n) for n in names}
 
 
+# Tables of which later extracts bring only what has changed, and the columns that name their rows.
+CHANGED_TABLES = {
+    "product": "PRODUCT_NUMBER",
+    "sales_staff": "SALES_STAFF_CODE",
+    "order_header": "ORDER_NUMBER",
+    "order_details": "ORDER_DETAIL_CODE",
+}
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``table`` as it is after an extract of changes.
+
+    ``changes`` has the table's columns and REMOVED: 1 for a row that is gone, else the
+    row as it is now. All rows of ``table`` with a ``key`` that occurs there make way;
+    other rows stay, repeated ones and those without a key included.
+    """
+    kept = table.join(changes.select(key).distinct(), key, "left_anti").select(*table.columns)
+    return kept.unionByName(changes.where(F.col("REMOVED") != 1).select(*table.columns))
+
+
+def extract_later_sources(spark: SparkSession, source_dir: str) -> Sources:
+    """The sources of ``source_dir`` with the changes applied that lie beside them as ``<table>_changes.parquet``."""
+    raw = raw_tables(spark, source_dir)
+    for name, key in CHANGED_TABLES.items():
+        schema = T.StructType([*SOURCE_SCHEMAS[name].fields, T.StructField("REMOVED", T.LongType())])
+        changes = read_table(spark, f"{source_dir.rstrip('/')}/{name}_changes.parquet", f"{name}_changes", schema)
+        raw[name] = apply_changes(raw[name], changes, key)
+    return split_sources(raw)
+
+
+# The system whose copy is used where several hold a table of one name. The copies of
+# SPLIT_TABLES are all used: they are reconciled with each other.
+PRECEDENCE = {"sales_staff": "staff", "sales_branch": "staff"}
+
+
+class UnsettledOverlapError(ValueError):
+    """Two systems hold a table of one name, and nothing says which copy to use."""
+
+
+def copies_in_use(
+    systems: Mapping[str, Mapping[str, DataFrame]], precedence: Mapping[str, str] = PRECEDENCE
+) -> dict[tuple[str, str], bool]:
+    """For each (system, table), whether the warehouse is loaded from that copy.
+
+    A copy is replaced whole or not at all, whichever system is read first. Where the
+    preferred system lacks the table, the only other copy is used.
+    """
+    holders: dict[str, list[str]] = {}
+    for system, tables in systems.items():
+        for name in tables:
+            holders.setdefault(name, []).append(system)
+    used = {}
+    for name, own in holders.items():
+        if len(own) > 1 and name not in SPLIT_TABLES and precedence.get(name) not in own:
+            raise UnsettledOverlapError(f"{name} comes from {', '.join(sorted(own))}; name the one to use")
+        for system in own:
+            used[system, name] = len(own) == 1 or name in SPLIT_TABLES or system == precedence[name]
+    return used
+
+
+def sources_of_systems(systems: Mapping[str, Mapping[str, DataFrame]], precedence: Mapping[str, str] = PRECEDENCE) -> Sources:
+    """The copies in use as one set of sources; those of ``SPLIT_TABLES`` are named after their system."""
+    used = copies_in_use(systems, precedence)
+    return Sources({
+        f"{system}_{name}" if name in SPLIT_TABLES else name: systems[system][name] for (system, name), use in used.items() if use
+    })
+
+
+def systems_report(systems: Mapping[str, Mapping[str, DataFrame]], precedence: Mapping[str, str] = PRECEDENCE) -> DataFrame:
+    """Per system and table, also if it is empty, the rows read and whether this copy is in use."""
+    used, rows = copies_in_use(systems, precedence), None
+    for (system, name), use in used.items():
+        counted = systems[system][name].agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(system).alias("source_system"), F.lit(name).alias("table_name"), "row_count", F.lit(use).alias("in_use")
+        )
+        rows = counted if rows is None else rows.union(counted)
+    return rows
+
+
 def split_sources(raw: Mapping[str, DataFrame]) -> Sources:
     """Split two-system tables by system and code lists by list name."""
     out: dict[str, DataFrame] = {}
