@@ -152,18 +152,24 @@ def convert(column: Column, kind: SuffixType, source_type: T.DataType) -> Column
     return c.cast(target)
 
 
+def always_fits(kind: SuffixType, source_type: T.DataType) -> bool:
+    """Whether every value of ``source_type`` fits ``kind``, so that none has to be checked."""
+    if isinstance(kind.data_type, T.StringType):
+        return kind.max_length is None
+    return kind.data_type == source_type or isinstance(kind.data_type, T.LongType) and isinstance(source_type, _INTEGRAL)
+
+
 def typed_column(name: str, source_type: T.DataType, kind: SuffixType | None = None) -> Column:
     """The column ``name`` cast to the type of its suffix, failing on a misfit."""
     kind = kind or suffix_type(name)
     src = _quoted(name)
-    bad = misfit_condition(src, kind, source_type)
-    message = F.concat(
-        F.lit(f"value does not fit column {name} ({kind.type_name}"
-              + (f", at most {kind.max_length} characters" if kind.max_length else "")
-              + "): "),
-        F.coalesce(src.cast("string"), F.lit("NULL")),
-    )
-    return F.when(bad, F.raise_error(message)).otherwise(convert(src, kind, source_type)).alias(name)
+    typed = convert(src, kind, source_type)
+    if always_fits(kind, source_type):
+        return typed.alias(name)
+    limit = f", at most {kind.max_length} characters" if kind.max_length else ""
+    said = f"value does not fit column {name} ({kind.type_name}{limit}): ".replace("\\", "\\\\").replace("'", "\\'")
+    failure = F.expr(f"raise_error(concat('{said}', coalesce(cast(`{name}` AS string), 'NULL')))")
+    return F.when(misfit_condition(src, kind, source_type), failure).otherwise(typed).alias(name)
 
 
 def value_text(column: Column, source_type: T.DataType) -> Column:

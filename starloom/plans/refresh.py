@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.keys import init_foreign_keys
 from starloom.operators.links import Link, resolve_surrogate
-from starloom.plans.layout import DEFAULT_LOAD_TS, build_table, layout_rows, typed_business_frame
+from starloom.plans.layout import DEFAULT_LOAD_TS, build_table, layout_rows
 from starloom.plans.mapping import COLUMN_MAPPING
 from starloom.plans.tables import DEFAULT_LINKS, TableSpec, refresh_specs
 from starloom.session import scratch_tables
@@ -221,7 +221,7 @@ def append_rows(
     Nothing is deduplicated. The rows may have more or fewer business columns than
     the table: it gets the new ones, and whatever a row lacks is NULL. A column that
     has another type than in the table, or comes from an extract where it had another
-    type, raises ``ColumnTypeChanged`` before anything is written. If another writer
+    type, raises ``ColumnTypeChanged`` before the table is touched. If another writer
     switches the table meanwhile, the rows are written again with keys that
     follow its rows.
     """
@@ -230,9 +230,10 @@ def append_rows(
         raise ValueError(f"{table} is not a published warehouse table")
 
     def write(now: Snapshot, start: int) -> list[Part]:
-        merged_columns(table, now.state(table).columns, typed_business_frame(spec).schema)
         dims = {link.target_table: now.read(link.target_table) for link in links if link.target_table != table}
-        df = link_table(build_table(spec, load_ts, start=start), links, dims)
+        rows = build_table(spec, load_ts, start=start)
+        merged_columns(table, now.state(table).columns, rows.schema)
+        df = link_table(rows, links, dims)
         return warehouse.write_parts(table, df, run_id or new_run_id("append"), label="append")
 
     return add_parts(warehouse, table, write, links=links)
