@@ -168,28 +168,35 @@ def mixed_documents(
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document its size, its source's size and target, and the words that the mix takes of it."""
+    """Per document its size, its source's size and target, the words that the mix takes of it, and the first slot that does."""
     sources, mix = mixed_documents(sized_documents(read_table(spark, folder, "documents")))
-    taken = mix.groupBy("row", "doc_id", "size", "source_no").agg(F.sum("words").alias("taken"))
-    return taken.join(sources, "source_no").select("doc_id", "size", "source_size", "target", "taken")
+    taken = mix.groupBy("row", "doc_id", "size", "source_no").agg(
+        F.sum("words").alias("taken"), F.min(F.when(F.col("words") > 0, F.col("position"))).alias("first_position")
+    )
+    return taken.join(sources, "source_no").select("doc_id", "size", "source_size", "target", "taken", "first_position")
 
 
-def keep_mixed(documents: DataFrame) -> DataFrame:
-    """The documents in their mixed numbers: one row for each time that the mix takes one.
+def keep_mixed(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents as the mix takes them: one row for each time, in the order of the schedule.
 
     A document is repeated as often as the mix takes its words, rounded to whole
     documents; only where a source's target ends inside one does this differ
-    from the mix. Documents without words are left out. The table is read twice;
-    rows that come from no file are stored first.
+    from the mix. Each time stands where the schedule first comes to it, so every
+    stretch of the rows holds the sources near their target shares. Documents without words are left out. The table is read twice; rows that come from no file
+    are stored first.
     """
     documents = stored(documents, "documents")
-    _, mix = mixed_documents(sized_documents(documents))
-    times = mix.groupBy("row", "size").agg(F.sum("words").alias("taken")).where("taken * 2 >= size AND size > 0").select(
-        F.col("row").alias("mixed row"), F.expr("CAST(floor(taken / size + 0.5) AS INT)").alias("mixed times")
+    _, mix = mixed_documents(sized_documents(documents), block_words=block_words)
+    taken = mix.where("words > 0").groupBy("row", "size").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")  # one for each block of the document and time
+    )
+    times = taken.where("taken * 2 >= size").withColumn("times", F.expr("CAST(floor(taken / size + 0.5) AS INT)")).select(
+        F.col("row").alias("mixed row"),
+        F.explode(F.expr("transform(sequence(0, times - 1), n -> positions[CAST(n * size(positions) div times AS INT)])")).alias("mixed position"),
     )
     return (
         documents.withColumn("own row", row_place(documents))
         .join(times, F.col("own row") == F.col("mixed row"))
-        .withColumn("time taken", F.explode(F.sequence(F.lit(1), F.col("mixed times"))))
+        .orderBy("mixed position", "own row")
         .select(*(F.col(f"`{c}`") for c in documents.columns))
     )

@@ -37,6 +37,9 @@ LEAST_SPREAD = (0.08, 0.05, 0.1, 0.1)
 #: A normal text is farther out than this once in ten thousand (chi-square, four degrees of freedom).
 MOST_DISTANCE = 23.51
 #: The spread of the wider group counts as much as that of so many texts.
+#: Random starts of the search for a covariance, and how many of them are followed to the end.
+STARTS = 200
+FOLLOWED = 10
 PRIOR_TEXTS = 50
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
@@ -123,33 +126,48 @@ def _half_correction() -> float:
     return 0.5 / (1 - math.exp(-median / 2) * (1 + median / 2 + median**2 / 8))
 
 
-def robust_estimate(vectors: np.ndarray, counts: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and covariance of the closest half of the counted vectors.
+def robust_estimate(vectors: np.ndarray, counts: np.ndarray, rounds: int = 30, starts: int = STARTS) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and covariance of the half of the counted vectors whose covariance has the smallest determinant.
 
-    Starts from medians and goes on from each half to the half closest to its
-    own centre, which never raises the covariance's determinant.
+    From any half, going on to the half closest to its own centre never raises the
+    determinant, but may end in a poor one, for instance among outliers that lie close
+    together. So the search starts from the medians and from many small random samples,
+    always the same ones, and follows the best of them to the end.
     """
+    order = np.lexsort(vectors.T)
+    vectors, counts = vectors[order], counts[order]
     half = (counts.sum() + 1) // 2
     floor = np.diag(np.square(LEAST_SPREAD))
 
-    def closest(distance: np.ndarray) -> np.ndarray:
-        order = np.argsort(distance, kind="stable")
+    def closest(centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        away = vectors - centre
+        order = np.argsort(np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread), away), kind="stable")
         taken = np.clip(half - (np.cumsum(counts[order]) - counts[order]), 0, counts[order])
         weights = np.zeros(len(counts))
         weights[order] = taken
         return weights
 
-    middle = np.array([v[np.argsort(v)][np.searchsorted(np.cumsum(counts[np.argsort(v)]), half)] for v in vectors.T])
-    weights = closest((((vectors - middle) / LEAST_SPREAD) ** 2).sum(1))
-    for _ in range(rounds):
-        centre = weights @ vectors / half
+    def estimate(weights: np.ndarray, correction: float) -> tuple[np.ndarray, np.ndarray]:
+        centre = weights @ vectors / weights.sum()
         away = vectors - centre
-        spread = (away * weights[:, None]).T @ away / half * _half_correction() + floor
-        better = closest(np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread), away))
-        if np.array_equal(better, weights):
-            break
-        weights = better
-    return centre, spread
+        return centre, (away * weights[:, None]).T @ away / weights.sum() * correction + floor
+
+    def improved(weights: np.ndarray, rounds: int) -> tuple[float, np.ndarray]:
+        for _ in range(rounds):
+            better = closest(*estimate(weights, _half_correction()))
+            if np.array_equal(better, weights):
+                break
+            weights = better
+        return np.linalg.det(estimate(weights, _half_correction())[1]), weights
+
+    middle = np.array([v[np.argsort(v)][np.searchsorted(np.cumsum(counts[np.argsort(v)]), half)] for v in vectors.T])
+    begun = [improved(closest(middle, floor), 2)]
+    samples = np.random.default_rng(0).choice(len(counts), (starts, vectors.shape[1] + 1), p=counts / counts.sum())
+    for sample in samples:
+        begun.append(improved(closest(*estimate(np.bincount(sample, minlength=len(counts)).astype(float), 1.0)), 2))
+    best = sorted(range(len(begun)), key=lambda n: begun[n][0])[:FOLLOWED]
+    _, weights = min((improved(begun[n][1], rounds) for n in best), key=lambda end: end[0])
+    return estimate(weights, _half_correction())
 
 
 def blended_inverse(texts: np.ndarray, spreads: np.ndarray, wider_texts: np.ndarray, wider: np.ndarray, widest: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -148,6 +149,17 @@ def test_outliers_go_and_clean_texts_stay(spark, documents):
     assert not {60, 61, 62, 63, None} & {r.doc_id for r in odd.collect()}
 
 
+def test_small_groups_get_the_best_of_all_halves():
+    random = np.random.default_rng(2)
+    floor = np.diag(np.square(quality_outliers.LEAST_SPREAD))
+    for _ in range(20):
+        vectors = np.round(np.concatenate([random.normal(0, 0.3, (8, 4)), random.normal(2, 0.05, (4, 4))]), 2)
+        halves = [vectors[list(half)] for half in combinations(range(12), 6)]
+        best = min(np.linalg.det(np.cov(h.T, bias=True) * quality_outliers._half_correction() + floor) for h in halves)
+        _, spread = quality_outliers.robust_estimate(vectors, np.ones(12, int))
+        assert np.linalg.det(spread) == pytest.approx(best)
+
+
 def test_few_texts_are_judged_by_their_own_norm(spark):
     # Made-up texts: small sources and a rare language with a symbol after three words in ten, and junk among them.
     marked = lambda n: prose(n, 120).replace(" ", "# ", 36)

@@ -55,6 +55,19 @@ def test_mix_meets_every_target(documents, no_documents):
     assert mixing.keep_mixed(no_documents).count() == 0
 
 
+def test_every_stretch_of_the_mix_holds_the_sources_near_their_shares(spark, tmp_path):
+    sizes = {"a": 900, "b": 500, "c": 400}
+    rows = [(f"{source}{n}", prose(n, 40), source) for source, count in sizes.items() for n in range(count)]
+    path = str(tmp_path / "sources")
+    spark.createDataFrame(rows, "doc_id string, text string, source string").write.parquet(path)
+    mixed = [r.source for r in mixing.keep_mixed(spark.read.parquet(path), block_words=80).collect()]
+    # The words are shared 5 to 2 to 1.
+    assert [round(8 * mixed.count(s) / len(mixed), 1) for s in "abc"] == [5, 2, 1]
+    for start in range(0, len(mixed) - 200, 50):
+        stretch = mixed[start : start + 200]
+        assert all(abs(stretch.count(s) / 200 - share / 8) < 0.06 for s, share in zip("abc", (5, 2, 1)))
+
+
 def test_archives_return_every_page_and_store_payloads_once(spark, tmp_path):
     html = "<p>é</p>" * 50
     pages = [(1, "http://a/1", html), (2, "http://a/\r\n2", html), (3, None, None), (4, "u", ""), (None, "u", html), (5, "v", "\r\n\r\nx"), (5, "v", "\r\n\r\nx")]
