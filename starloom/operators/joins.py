@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows a side may hold to be broadcast, if file sizes alone don't prove it small.
+# Rows and bytes a side may hold to be broadcast, if file sizes alone don't prove it small.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
 class ReconcileConflictError(ValueError):
@@ -37,21 +38,27 @@ def _q(name: str, alias: str | None = None) -> Column:
     return F.col(f"{alias}.`{name}`" if alias else f"`{name}`")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Have ``df`` broadcast if it is proven small.
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` is proven small enough to be broadcast.
 
-    If the sizes of the source files put it below the session's own threshold,
-    Spark broadcasts it by itself and no job is needed. Beyond that, a count
-    decides: at most ``max_rows`` rows are marked for broadcast; larger sides are
-    joined by shuffle (with adaptive skew handling).
+    The sizes of the source files prove it without a job if they put ``df`` below the
+    session's own threshold. Beyond that, its rows and the bytes of their values are
+    counted: a few rows with very long texts can be as large as millions of short ones.
     """
     if max_rows <= 0:
-        return df
+        return False
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+        return True
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    long_values = " + ".join(["0", *(f"coalesce(octet_length(`{c}`), 0)" for c in texts)])
+    rows, size = df.agg(F.count(F.lit(1)), F.expr(f"coalesce(sum({16 * len(df.columns)} + {long_values}), 0)")).first()
+    return rows <= max_rows and size <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Have ``df`` broadcast if it is proven small; larger sides are joined by shuffle."""
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def inner_join(

@@ -15,9 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from starloom.operators.joins import DEFAULT_BROADCAST_ROWS, is_small
 from starloom.operators.keys import latest_version
 
+# Keys of a fact that are joined by themselves if its dimension is too large to broadcast.
+FREQUENT_KEYS = 100
+
 
 def _q(name: str, alias: str | None = None) -> Column:
     return F.col(f"{alias}.`{name}`" if alias else f"`{name}`")
@@ -70,9 +73,9 @@ def resolve_surrogate(
 
     Plain equality: NULL business keys never match. The dimension is first
     reduced to one row per business key (an aggregate), and one left join reads
-    the fact once however many links follow. A reduced dimension proven small by
-    a count is broadcast, otherwise the join shuffles with adaptive skew
-    splitting of the fact side.
+    the fact once however many links follow. A reduced dimension proven small
+    is broadcast. Otherwise the join shuffles, and rows with frequent keys or none
+    are spread over all tasks (see ``_with_large_dimension``).
     """
     dimension_column = dimension_column or column
     dimension_key = dimension_key or own_surrogate_column(dimension)
@@ -82,13 +85,34 @@ def resolve_surrogate(
     latest = latest_version(dimension, dimension_column, dimension_key).select(
         _q(dimension_column).alias("__sl_dim_key"), _q(dimension_key).alias("__sl_dim_sk")
     )
-    latest = broadcast_if_small(latest, broadcast_rows)
-    joined = fact.alias("__sl_f").join(latest, _q(column, "__sl_f") == F.col("__sl_dim_key"), "left")
+    if is_small(latest, broadcast_rows):
+        joined = fact.alias("__sl_f").join(F.broadcast(latest), _q(column, "__sl_f") == F.col("__sl_dim_key"), "left")
+    else:
+        joined = _with_large_dimension(fact, column, latest)
     own = _q(sk, "__sl_f")
     resolved = F.when(own == 0, F.coalesce(F.col("__sl_dim_sk"), F.lit(0))).otherwise(own).cast("long")
     return joined.select(*(resolved.alias(c) if c == sk else _q(c, "__sl_f").alias(c) for c in fact.columns))
 
 
+def _with_large_dimension(fact: DataFrame, column: str, latest: DataFrame) -> DataFrame:
+    """``fact``, as ``__sl_f``, with ``__sl_dim_sk`` from a dimension too large to broadcast.
+
+    A sketch finds the most frequent keys of the fact. Their few dimension rows are
+    broadcast. In the shuffle for all other keys, rows that are settled by that, or have
+    no key, go by a hash of the whole row, so that no task gets more than its share.
+    """
+    top = fact.agg(F.expr(f"approx_top_k(`{column}`, {FREQUENT_KEYS}, {100 * FREQUENT_KEYS})").alias("top"))
+    frequent = top.select(F.explode("top.item").alias("__sl_hot")).where("__sl_hot IS NOT NULL")
+    known = frequent.join(latest, F.col("__sl_hot") == F.col("__sl_dim_key"), "left").select("__sl_hot", F.col("__sl_dim_sk").alias("__sl_hot_sk"))
+    key = _q(column, "__sl_f")
+    settled = F.col("__sl_hot").isNotNull() | key.isNull()
+    spread = F.when(settled, F.xxhash64(*(_q(c, "__sl_f") for c in fact.columns))).otherwise(F.lit(None).cast("long"))
+    marked = fact.alias("__sl_f").join(F.broadcast(known), key == F.col("__sl_hot"), "left")
+    same = (key == F.col("__sl_key")) & (F.coalesce(spread, F.lit(0)) == F.col("__sl_spread"))
+    others = latest.select(F.col("__sl_dim_key").alias("__sl_key"), F.col("__sl_dim_sk").alias("__sl_other_sk"), F.lit(0).cast("long").alias("__sl_spread"))
+    return marked.join(others, same, "left").withColumn("__sl_dim_sk", F.coalesce("__sl_hot_sk", "__sl_other_sk"))
+
+
 def resolve_links(
     tables: Mapping[str, DataFrame],
     links: Sequence[Link],
