@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import math
 import re
 import uuid
 from base64 import b32encode
@@ -27,12 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import read_table
-from starloom.session import delete_at_end, scratch_path
+from starloom.session import delete_at_end, scratch_path, staged
 
 COMPRESSION = 1
 SAME_READ_GAP = 1 << 16
 LONGEST_READ = 1 << 23
-TASK_BYTES = 1 << 26
+#: Bytes of archive that one task reads at most, about, and the pieces that are dealt to tasks.
+TASK_BYTES = 1 << 28
+PIECE_BYTES = 1 << 21
+#: Payloads whose pages stay where they are when they learn which page is their response.
+COMMON_PAYLOADS = 1000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "page_id long, url string, archive string, offset long, length long, payload_digest string, record_type string"
 _RECORD_ID = re.compile(rb"<urn:page:(-?\d*):(\w+)>")
@@ -87,7 +92,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     A null html is an empty payload. Of the pages with equal payloads those with
     the smallest page_id are responses and the others, null ids included, revisit
     them; if no page has an id, all are responses. The index is stored in the
-    folder as well.
+    folder as well. An empty table gives an empty index and no archive.
+
+    Pages learn of their response by a join on the digest. The most common payloads
+    are joined by broadcast, so that no task gets all pages of one of them.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -119,7 +127,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digested = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
     several = digested.groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages")).where("pages > 1")
-    linked = digested.join(several, "sha1", "left").select(
+    several = staged(several, "payloads")
+    common = several.orderBy(F.desc("pages"), "sha1").limit(COMMON_PAYLOADS).select("sha1", F.col("first_id").alias("common_id"), F.lit(True).alias("common"))
+    spread = F.when(F.col("common"), F.xxhash64("page_id", "url").cast("string")).otherwise(F.col("sha1"))
+    others = several.select(F.col("sha1").alias("place"), "first_id")
+    linked = digested.join(F.broadcast(common), "sha1", "left").withColumn("place", spread).join(others, "place", "left").select(
+        "page_id", "url", "payload", "sha1", F.coalesce("common_id", "first_id").alias("first_id"),
+    ).select(
         "page_id", "url", "payload", "sha1", "first_id",
         (F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))).alias("revisits"),
     )
@@ -127,8 +141,22 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return pages.sparkSession.read.schema(INDEX).parquet(f"{folder}/index")
 
 
+def dealt_places(index: DataFrame) -> DataFrame:
+    """archive, offset and length of the index entries, sorted by place in partitions of about equal bytes.
+
+    Partitions follow the size of the records, not that of the far smaller index.
+    There are enough of them for all cores if every one gets at least a piece.
+    """
+    places = index.select("archive", "offset", "length")
+    size = places.agg(F.sum("length")).first()[0] or 0
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, math.ceil(size / TASK_BYTES), min(cores, math.ceil(size / PIECE_BYTES)))
+    dealt = places.repartition(parts, "archive", F.expr(f"offset div {PIECE_BYTES}"))
+    return dealt.sortWithinPartitions("archive", "offset")
+
+
 def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
-    """The records that the index entries name, read from the archives in ``folder``."""
+    """The records that the index entries name, read from the archives in ``folder``; none for an empty index."""
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"] + ["payload"] * payloads
     kinds = {"payload_digest": "string", "record_type": "string", "payload": "binary"}
     arrow = {"string": pa.string(), "binary": pa.binary()}
@@ -144,9 +172,7 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                 found = [parsed(gzip.decompress(data[a - start : a - start + n])) for a, n in group]
                 yield pa.RecordBatch.from_pylist([{n: f[n] for n in names} for f in found], schema)
 
-    places = index.select("archive", "offset", "length")
-    in_order = places.repartition("archive", F.expr(f"offset div {TASK_BYTES}")).sortWithinPartitions("archive", "offset")
-    return in_order.mapInArrow(read, ", ".join(f"{n} {kinds.get(n, 'long')}" for n in names))
+    return dealt_places(index).mapInArrow(read, ", ".join(f"{n} {kinds.get(n, 'long')}" for n in names))
 
 
 def _joined_ranges(places: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int, list[tuple[int, int]]]]:

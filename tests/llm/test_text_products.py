@@ -83,6 +83,27 @@ def test_archives_return_every_page_and_store_payloads_once(spark, tmp_path):
     assert [r.page_id for r in one] == [5, 5]
 
 
+def test_archives_are_read_in_parts_of_equal_bytes(spark, monkeypatch):
+    monkeypatch.setattr(warc, "PIECE_BYTES", 1 << 12)
+    monkeypatch.setattr(warc, "TASK_BYTES", 1 << 18)
+    index = spark.range(20_000).selectExpr("concat('a', id % 3) AS archive", "id div 3 * 200 AS offset", "200L AS length")
+    sizes = [r["sum(length)"] for r in warc.dealt_places(index).groupBy(F.spark_partition_id()).sum("length").collect()]
+    assert sum(sizes) == 4_000_000 and len(sizes) == 16 and max(sizes) < 1.6 * 4_000_000 / 16
+    assert warc.dealt_places(index.limit(0)).count() == 0
+
+
+def test_common_and_rare_payloads_find_their_response(spark, tmp_path, monkeypatch):
+    """One payload has half of all pages; only it is joined by broadcast."""
+    monkeypatch.setattr(warc, "COMMON_PAYLOADS", 1)
+    pages = spark.range(1, 601).selectExpr("id AS page_id", "'u' AS url", "CASE WHEN id % 2 = 0 THEN 'common' ELSE string(id % 100) END AS html")
+    folder = f"file://{tmp_path}/archives"
+    found = {r.page_id: r.refers_to for r in warc.read_records(warc.write_archives(pages, folder), folder).collect()}
+    first = lambda i: 2 if i % 2 == 0 else i % 100
+    assert found == {i: None if first(i) == i else first(i) for i in range(1, 601)}
+    nothing = f"file://{tmp_path}/nothing"
+    assert warc.read_records(warc.write_archives(pages.limit(0), nothing), nothing).count() == 0
+
+
 def test_neighbouring_ranges_are_read_together():
     gap = warc.SAME_READ_GAP
     places = [("a", 0, 10), ("a", 10, 5), ("a", 16 + gap, 5), ("b", 0, 3)]
