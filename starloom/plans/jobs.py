@@ -24,6 +24,7 @@ from starloom.operators.audits import (
     typing_misfits,
 )
 from starloom.operators.conform import parse_whole_number, point_lookup
+from starloom.operators.differences import differences
 from starloom.operators.hierarchy import chain_tops, team_totals
 from starloom.operators.joins import (
     broadcast_if_small,
@@ -50,11 +51,13 @@ from starloom.plans.refresh import (
 )
 from starloom.session import checkpoint_dir, scratch_path
 from starloom.sources.extract import (
+    CHANGED_TABLES,
     SOURCE_SCHEMAS,
     Sources,
     extract_later_sources,
     extract_report,
     extract_sources,
+    later_raw_tables,
     raw_tables,
 )
 from starloom.sources.warehouse import Warehouse
@@ -855,5 +858,18 @@ def load_changed_rows(spark: SparkSession, source_dir: str, *, target=None) -> D
     )
 
 
+def compare_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a later extract changes in its tables: every new and vanished row, and each changed cell.
+
+    Shows what a load of changes will bring before it runs. Columns that the warehouse
+    doesn't load are compared too.
+    """
+    before, later = raw_tables(spark, source_dir, CHANGED_TABLES), later_raw_tables(spark, source_dir)
+    return _union(
+        differences(before[name], later[name], key).select(F.lit(name).alias("table_name"), F.col("key").alias("row_key"), "change", "column_name", "old_value", "new_value", "rows")
+        for name, key in CHANGED_TABLES.items()
+    )
+
+
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

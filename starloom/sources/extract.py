@@ -255,14 +255,19 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(changes.where(F.col("REMOVED") != 1).select(*table.columns))
 
 
-def extract_later_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """The sources of ``source_dir`` with the changes applied that lie beside them as ``<table>_changes.parquet``."""
+def later_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The tables of ``source_dir`` with the changes applied that lie beside them as ``<table>_changes.parquet``."""
     raw = raw_tables(spark, source_dir)
     for name, key in CHANGED_TABLES.items():
         schema = T.StructType([*SOURCE_SCHEMAS[name].fields, T.StructField("REMOVED", T.LongType())])
         changes = read_table(spark, f"{source_dir.rstrip('/')}/{name}_changes.parquet", f"{name}_changes", schema)
         raw[name] = apply_changes(raw[name], changes, key)
-    return split_sources(raw)
+    return raw
+
+
+def extract_later_sources(spark: SparkSession, source_dir: str) -> Sources:
+    """The sources of ``source_dir`` as a later extract holds them, with their changes applied."""
+    return split_sources(later_raw_tables(spark, source_dir))
 
 
 # The system whose copy is used where several hold a table of one name. The copies of
