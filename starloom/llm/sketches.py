@@ -75,28 +75,37 @@ def merged(one: str, other: str, fraction: float = KEPT_FRACTION) -> Column:
     return F.arrow_udf(unions, "binary")(F.col(one), F.col(other))
 
 
+def _shares(a: pa.Array, b: pa.Array) -> pa.Array:
+    values = []
+    for x, y in zip(a, b):
+        x, y = _hashes(x.as_py()), _hashes(y.as_py())
+        least = min(len(x), len(y))
+        values.append(len(np.intersect1d(x, y, assume_unique=True)) / least if least else float(len(x) == len(y)))
+    return pa.array(values, pa.float64())
+
+
 def containment(one: str, other: str) -> Column:
     """The estimated share, 0 to 1, of the smaller text's shingles that the other has too.
 
     Two empty fingerprints are alike (1); an empty one is unlike any other (0).
     """
-
-    def shares(a: pa.Array, b: pa.Array) -> pa.Array:
-        values = []
-        for x, y in zip(a, b):
-            x, y = _hashes(x.as_py()), _hashes(y.as_py())
-            least = min(len(x), len(y))
-            values.append(len(np.intersect1d(x, y, assume_unique=True)) / least if least else float(len(x) == len(y)))
-        return pa.array(values, pa.float64())
-
-    return F.arrow_udf(shares, "double")(F.col(one), F.col(other))
+    return F.arrow_udf(lambda a, b: _shares(a, b), "double")(F.col(one), F.col(other))
 
 
 def compared(texts: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
     """Add ``fingerprint`` of the column ``text``, and for each other text column its likeness to it.
 
     ``others`` gives text columns and the names of their likeness; each also gets
-    a column ``<name>_fingerprint``.
+    a column ``<name>_fingerprint``. All are made in one pass, so that a task needs one
+    Python worker and fingerprints don't go back to it to be compared.
     """
-    marked = texts.withColumns({"fingerprint": fingerprint(text)} | {f"{name}_fingerprint": fingerprint(c) for c, name in others.items()})
-    return marked.withColumns({name: containment("fingerprint", f"{name}_fingerprint") for name in others.values()})
+    names = ["fingerprint", *(f"{name}_fingerprint" for name in others.values()), *others.values()]
+    kinds = ["binary"] * (1 + len(others)) + ["double"] * len(others)
+
+    def marks(*columns: pa.Array) -> pa.Array:
+        own, *prints = (_hash_sets(column, SHINGLE_WORDS, KEPT_FRACTION) for column in columns)
+        return pa.StructArray.from_arrays([own, *prints, *(_shares(own, other) for other in prints)], names)
+
+    made = F.arrow_udf(marks, ", ".join(f"`{name}` {kind}" for name, kind in zip(names, kinds))).asNondeterministic()
+    marked = texts.withColumn("marks of texts", made(*(F.col(c).cast("binary") for c in (text, *others))))
+    return marked.select(*(F.col(f"`{c}`") for c in texts.columns), "marks of texts.*")

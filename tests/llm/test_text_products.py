@@ -122,6 +122,14 @@ def test_fingerprints_estimate_containment_and_merge(spark):
     assert set(np.frombuffer(found[1].both, ">u4")) == {*np.frombuffer(found[1].a, ">u4"), *np.frombuffer(found[1].b, ">u4")}
 
 
+def test_texts_are_compared_in_one_pass(spark):
+    texts = spark.createDataFrame([(prose(1, 60), prose(1, 30)), (None, "a b"), ("", None)], "one string, two string")
+    found = sketches.compared(texts, "one", {"two": "near"})
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    steps = texts.withColumns({"fingerprint": sketches.fingerprint("one"), "near_fingerprint": sketches.fingerprint("two")})
+    assert found.collect() == steps.withColumn("near", sketches.containment("fingerprint", "near_fingerprint")).collect()
+
+
 def test_short_texts_are_found_in_long_ones(spark):
     parts = [prose(n, 12) for n in range(400)]
     rows = [(part, f"{prose(1000 + n, 300)} {part} {prose(2000 + n, 300)}") for n, part in enumerate(parts)]
