@@ -41,6 +41,8 @@ MOST_DEPTH = 8
 REGION_SETS = 8
 #: Sets of each dense region that all its members are compared with.
 CENTRES = 32
+#: Of those, how many are confirmed first. Their links join most members, who then skip the others.
+FIRST_CENTRES = 4
 #: Orders whose direct neighbours are confirmed first.
 FIRST_TREES = 3
 TASK_ROWS = 400_000
@@ -183,26 +185,41 @@ def _found_in_orders(sets: DataFrame, least_percent: int) -> DataFrame:
         count = rows.count()
 
 
-def candidate_pairs(sets: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """(a, b, first) for the ids of sets that may be similar; ``first`` marks those to confirm before the others.
+def neighbour_pairs(found: DataFrame) -> DataFrame:
+    """(a, b, first) for the ids of sets beside each other in some order; ``first`` marks those to confirm before the others."""
+    beside = found.where(F.col("kind") <= FIRST_PAIR)
+    return beside.groupBy("a", "b").agg(F.max(F.col("kind") == FIRST_PAIR).alias("first"))
 
-    ``sets`` has one row per set: set_id, n_shingles and signature. Beside the
-    neighbours in each order, every member of a dense region is paired with the
-    region's centres. Many copies of one text with changes of their own are each
-    closer to that text than to each other. It shares prefixes with others in more
-    orders, and longer ones, than any copy does, which is how a centre is told.
+
+def dense_members(found: DataFrame) -> DataFrame:
+    """The sets of dense regions: tree, region, a, size, and levels, by which centres are told.
+
+    Many copies of one text with changes of their own are each closer to that text
+    than to each other. It shares prefixes with others in more orders, and longer
+    ones, than any copy does.
     """
-    found = _found_in_orders(sets, least_percent)
-    region = ["tree", "region"]
-    dense = found.where(F.col("kind") == DENSE).groupBy("tree", F.substring("label", 1, 4 * LEAST_DEPTH).alias("region"), "a").agg(F.max("b").alias("levels"))
+    region = F.substring("label", 1, 4 * LEAST_DEPTH).alias("region")
+    dense = found.where(F.col("kind") == DENSE).groupBy("tree", region, "a").agg(F.max("size").alias("size"), F.max("b").alias("depth"))
     dense = staged(dense, "dense")
-    rank = dense.groupBy("a").agg(F.sum("levels").alias("levels"))
-    ranked = dense.select(*region, "a").join(rank, "a")
-    lot = F.pmod(F.xxhash64("a"), F.lit(CENTRES))
-    centres = ranked.groupBy(*region, lot.alias("lot")).agg(F.max(F.struct("levels", "a")).alias("best")).select(*region, F.col("best.a").alias("centre"))
-    central = dense.join(centres, region).where("a != centre").select(F.least("a", "centre").alias("a"), F.greatest("a", "centre").alias("b"), F.lit(True).alias("first"))
-    beside = found.where(F.col("kind") <= FIRST_PAIR).select("a", "b", (F.col("kind") == FIRST_PAIR).alias("first"))
-    return beside.union(central).groupBy("a", "b").agg(F.max("first").alias("first"))
+    return dense.drop("depth").join(dense.groupBy("a").agg(F.sum("depth").alias("levels")), "a")
+
+
+def central_pairs(members: DataFrame, groups: DataFrame | None, centres: int, least_percent: int) -> DataFrame:
+    """(a, b) for every member of a dense region and each of the region's ``centres`` that may be similar to it.
+
+    Pairs that ``groups``, components found before, already connect are left out.
+    """
+    if groups is None:
+        members = members.withColumn("group", F.col("a"))
+    else:
+        members = members.join(groups, F.col("a") == F.col("node"), "left").withColumn("group", F.coalesce("root", "a")).drop("node", "root")
+    lot = F.pmod(F.xxhash64("a"), F.lit(centres)).alias("lot")
+    best = members.groupBy("tree", "region", lot).agg(F.max(F.struct("levels", "a", "size", "group")).alias("best"))
+    central = best.select("tree", "region", F.col("best.a").alias("centre"), F.col("best.size").alias("centre size"), F.col("best.group").alias("centre group"))
+    alike = 100 * F.least("size", "centre size") >= least_percent * F.greatest("size", "centre size")
+    same_region = (members["tree"] == central["tree"]) & (members["region"] == central["region"])
+    paired = members.join(central, same_region & (F.col("group") != F.col("centre group")) & alike)
+    return paired.select(F.least("a", "centre").alias("a"), F.greatest("a", "centre").alias("b")).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
@@ -243,14 +260,17 @@ def near_duplicate_sets(documents: DataFrame, *, shingle_words: int = SHINGLE_WO
     documents = stored(documents, "documents")
     prints = staged(with_signatures(documents, shingle_words), "signatures")
     sets = staged(prints.where("set_id IS NOT NULL").dropDuplicates(["set_id"]).drop("doc_id"), "sets")
-    pairs = staged(candidate_pairs(sets, least_percent), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    found = _found_in_orders(sets, least_percent)
+    beside, dense = staged(neighbour_pairs(found), "pairs"), staged(dense_members(found), "members")
+    wanted = beside.select(F.explode(F.array("a", "b")).alias("set_id")).union(dense.select("a")).distinct()
     full = staged(full_sets(documents, sets.select("set_id", "place").join(wanted, "set_id"), shingle_words), "shingles")
-    links = staged(confirmed(pairs.where("first"), full, least_percent), "links")
+    first = beside.where("first").select("a", "b").union(central_pairs(dense, None, FIRST_CENTRES, least_percent)).distinct()
+    links = staged(confirmed(first, full, least_percent), "links")
     groups = connected_components(links)
     root = lambda name: groups.select(F.col("node").alias(name), F.col("root").alias(f"root of {name}"))
     apart = F.coalesce("root of a", "a") != F.coalesce("root of b", "b")
-    rest = pairs.where("NOT first").join(root("a"), "a", "left").join(root("b"), "b", "left").where(apart)
+    rest = beside.where("NOT first").join(root("a"), "a", "left").join(root("b"), "b", "left").where(apart).select("a", "b")
+    rest = rest.union(central_pairs(dense, groups, CENTRES, least_percent)).distinct()
     groups = connected_components(links.union(confirmed(rest, full, least_percent)))
     members = prints.join(groups, prints.set_id == groups.node, "left").select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     first = members.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first_id"))

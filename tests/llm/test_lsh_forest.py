@@ -61,6 +61,20 @@ def test_components_equal_all_pairs(spark, tmp_path, monkeypatch, task_rows):
     assert all(r.kept == (r.doc_id is not None and r.doc_id == r.component_id) for r in rows)
 
 
+def test_members_of_a_dense_region_skip_what_connects_them_already(spark, monkeypatch):
+    compared, confirmed = [], lsh_forest.confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(lsh_forest, "confirmed", counted)
+    base = prose(77, 300)
+    texts = spark.createDataFrame([(n, edited(base, 4, n)) for n in range(600)], "doc_id long, text string")
+    assert {r.component_id for r in lsh_forest.near_duplicate_sets(texts).collect()} == {0}
+    assert sum(compared) < 60 * 600
+
+
 def test_no_documents(spark, no_documents):
     assert lsh_forest.near_duplicate_sets(no_documents).columns == ["doc_id", "n_shingles", "component_id", "kept"]
     assert lsh_forest.near_duplicate_sets(no_documents).count() == 0
