@@ -290,7 +290,19 @@ def test_chain_tops_matches_a_walk_on_a_deep_chain(spark):
 def test_key_partitions_follow_the_row_count(spark):
     df = spark.range(1000).select((F.col("id") % 37).alias("a"), F.col("id").alias("b"))
     keyed = assign_surrogate_key(df, ["a", "b"], "SK", rows_per_partition=100)
-    assert len(keyed.inputFiles()) >= 10  # one stored file per range
+    assert keyed.rdd.getNumPartitions() == 10
     got = sorted((r["SK"], r["a"], r["b"]) for r in keyed.collect())
     assert [g[0] for g in got] == list(range(1, 1001))
     assert [(g[1], g[2]) for g in got] == sorted((b % 37, b) for b in range(1000))
+
+
+def test_rows_straight_from_files_are_keyed_without_scratch_copies(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    rows = spark.range(3000).select(F.when(F.col("id") > 4, F.col("id") * 7919 % 3001 - 900).alias("a"), (F.col("id") % 3).alias("b"))
+    rows.union(rows.limit(40)).repartition(3).write.parquet(path)
+    stored = spark.read.parquet(path)
+    keyed = assign_surrogate_key(stored, ["a"], "SK", start=5, num_partitions=7)
+    assert set(keyed.inputFiles()) == set(stored.inputFiles())
+    found = sorted((r.SK, r.a, r.b) for r in keyed.collect())
+    in_order = sorted(((r.a, r.b) for r in stored.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    assert found == [(5 + n, *row) for n, row in enumerate(in_order)]
