@@ -84,3 +84,10 @@ def test_later_extracts_equal_a_plain_comparison(spark):
     rows = jobs.compare_extracts(spark, folder).collect()
     found = Counter((r.table_name, r.row_key, r.change, r.column_name, value(r.column_name, r.old_value), value(r.column_name, r.new_value), r.rows) for r in rows)
     assert {r.change for r in rows} == {"gone", "new", "changed"} and found == expected
+
+
+def test_ranges_stay_small_in_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(D, "RANGE_ROWS", 1)
+    old = spark.range(4_000_000).select("id", (F.col("id") * 2).alias("value"))
+    new = old.withColumn("value", F.when(F.col("id") == 700_000, 1).otherwise(F.col("value")))
+    assert [copy.count() for copy in D.rows_of_differing_ranges(old, new, "id")] == [1, 1]
