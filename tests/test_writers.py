@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.links import Link
+from starloom.plans import changes
 from starloom.plans.changes import load_changes
 from starloom.plans.refresh import append_rows, carry_over, load_specs, merge_parts, new_run_id, relink
 from starloom.plans.tables import TableSpec
@@ -156,3 +157,26 @@ def test_one_copy_of_a_table_is_used_whole(spark):
     assert [pair for pair, use in copies_in_use(systems).items() if not use] == [("sales", "sales_staff")]
     with pytest.raises(UnsettledOverlapError, match="product"):
         copies_in_use({"a": {"product": old}, "b": {"product": new}})
+
+
+def test_a_load_of_changes_compares_only_rows_beside_them(spark, warehouse, monkeypatch):
+    stock = [(n, f"item {n}") for n in range(5000)]
+    load(warehouse, items(spark, stock), when=SECOND)
+    compared, staged = {}, changes.staged
+
+    def counted(df, label, **options):
+        stored = staged(df, label, **options)
+        compared[label] = stored.count()
+        return stored
+
+    monkeypatch.setattr(changes, "staged", counted)
+    stock[70] = (70, "another")
+    assert [tuple(r) for r in changes.new_and_changed(items(spark, stock), warehouse.read("Item")).collect()] == [(70, "another")]
+    assert 0 < max(compared.values()) < 50
+
+
+def test_rows_that_begin_with_a_null_are_not_loaded_again(spark, warehouse):
+    visits = TableSpec("Visit", spark.createDataFrame([(None, 1), (None, 2), (5, 1)], "YEAR_number long, ITEM_id long"), None)
+    load(warehouse, visits)
+    more = visits.with_frame(visits.frame.union(spark.createDataFrame([(None, 3)], "a long, b long")))
+    assert sum(p.rows for p in load_changes(warehouse, {"Visit": more}, SECOND, links=())["Visit"]) == 1
