@@ -41,3 +41,11 @@ def test_product_names_do_not_move_with_the_lines(spark, star):
     assert sorted((r.SK_ORDER_DETAIL_id, r.PRODUCT_name, r.ORDER_DATE_date) for r in lines.collect()) == [
         (1, "axe", "2024-05-01"), (2, "axe", "2024-05-01"), (3, "bag", "2024-05-01"),
     ]
+
+
+def test_repeated_lines_are_dropped_where_they_meet_their_order(spark, star):
+    sales = jobs.sales_by_line_and_month(spark, "")
+    assert not re.search(r"hashpartitioning\([^)]*ORDER_DETAIL_id", sales._jdf.queryExecution().executedPlan().toString())
+    assert sorted((r.PRODUCT_LINE_name, r.order_month, r.order_lines, float(r.sales_value)) for r in sales.collect()) == [
+        ("packs", "2024-05", 1, 3.0), ("tools", "2024-05", 1, 10.0),
+    ]
