@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.suffix_types import misfit_condition, suffix_type, value_text
+from starloom.operators.joins import dealt, partitions_for
 
 
 def _q(name: str) -> F.Column:
@@ -80,11 +81,9 @@ def orphan_references(
 
     One row per relation, child key and missing value, with the number of
     child rows carrying them. A parent given as several frames (copies of one
-    table) matches if any copy holds the value. The distinct referenced
-    values (combined map-side) are anti-joined to the parent keys, and the
-    child rows are then semi-joined to the missing values; adaptive execution
-    broadcasts that set when its measured size is small and splits skewed
-    partitions otherwise.
+    table) matches if any copy holds the value. Each child row moves once, to the
+    parent keys that it may match. The number of partitions follows the larger
+    side, so a task needs no more memory if the tables grow.
     """
     frames = []
     for rel in relations:
@@ -92,14 +91,14 @@ def orphan_references(
         parents = tables[rel.parent]
         parents = [parents] if isinstance(parents, DataFrame) else list(parents)
         keys = _union([p.select(_q(rel.parent_column).alias("__sl_v")) for p in parents])
-        keys = keys.where(F.col("__sl_v").isNotNull()).distinct()
+        keys = keys.where(F.col("__sl_v").isNotNull())
         refs = child.select(
             _q(rel.child_key).cast("long").alias("child_key"),
             _q(rel.column).cast("long").alias("missing_value"),
         ).where(F.col("missing_value").isNotNull())
-        values = refs.select("missing_value").distinct()
-        missing = values.join(keys, values["missing_value"] == keys["__sl_v"], "left_anti")
-        orphans = refs.join(missing, "missing_value", "left_semi")
+        parts = partitions_for(max(refs.count(), keys.count()))
+        refs, keys = dealt(refs, "missing_value", parts), dealt(keys, "__sl_v", parts)
+        orphans = refs.join(keys, refs["missing_value"] == keys["__sl_v"], "left_anti")
         frames.append(
             orphans.groupBy("child_key", "missing_value")
             .agg(F.count(F.lit(1)).alias("copies"))

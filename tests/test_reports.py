@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from starloom.operators import joins
 from starloom.operators.audits import Relation, business_key_report, orphan_references, typing_misfits
 from starloom.operators.hierarchy import chain_tops, team_totals
 from starloom.operators.joins import reconcile_coverage
@@ -33,6 +34,14 @@ def test_orphans_count_copies_and_ignore_null_references(spark):
     ]
 
 
+def test_orphans_are_found_in_partitions_that_follow_the_row_count(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PARTITION_ROWS", 100)
+    child = spark.range(3000).selectExpr("id", "id AS parent")
+    found = orphan_references([Relation("child", "parent", "parent", "pid", "id")], {"child": child, "parent": spark.range(1, 2000).toDF("pid")})
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert sorted(r["missing_value"] for r in found.collect()) == [0, *range(2000, 3000)]
+
+
 def test_typing_misfits_lists_each_bad_value_once(spark):
     df = spark.createDataFrame(
         [(1, "ok", 0.5, 10, 1), (2, "x" * 81, 1.5, 2**40, 2), (2, "x" * 81, float("nan"), None, None)],
