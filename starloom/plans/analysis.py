@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import once_per_key
 from starloom.sources.extract import extract_sources
 
 
@@ -28,10 +29,10 @@ def target_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
     src = extract_sources(spark, source_dir)
     dated = F.col("ORDER_DATE").rlike("^[0-9]{4}-[0-9]{2}")
     part = lambda start, length: F.when(dated, F.substring("ORDER_DATE", start, length).cast("bigint"))
-    orders = src["order_header"].dropDuplicates(["ORDER_NUMBER"]).select(
+    orders = once_per_key(src["order_header"], "ORDER_NUMBER").select(
         "ORDER_NUMBER", "SALES_STAFF_CODE", part(1, 4).alias("year"), part(6, 2).alias("month")
     )
-    lines = src["order_details"].dropDuplicates(["ORDER_DETAIL_CODE"]).groupBy("ORDER_NUMBER").agg(
+    lines = once_per_key(src["order_details"], "ORDER_DETAIL_CODE").groupBy("ORDER_NUMBER").agg(
         F.sum(F.col("QUANTITY").cast("decimal(18,0)") * _money("UNIT_SALE_PRICE")).alias("sales")
     )
     sold = lines.join(orders, "ORDER_NUMBER", "left").select("SALES_STAFF_CODE", "year", "month", "sales")
@@ -69,9 +70,9 @@ def returns_by_product_and_reason(spark: SparkSession, source_dir: str) -> DataF
     Returns that lead to no order line are kept under a null product.
     """
     src = extract_sources(spark, source_dir)
-    lines = src["order_details"].dropDuplicates(["ORDER_DETAIL_CODE"]).select("ORDER_DETAIL_CODE", "PRODUCT_NUMBER", "QUANTITY")
+    lines = once_per_key(src["order_details"], "ORDER_DETAIL_CODE").select("ORDER_DETAIL_CODE", "PRODUCT_NUMBER", "QUANTITY")
     sold = lines.groupBy("PRODUCT_NUMBER").agg(F.sum("QUANTITY").alias("sold"))
-    returned = src["returned_item"].dropDuplicates(["RETURN_CODE"]).join(lines.drop("QUANTITY"), "ORDER_DETAIL_CODE", "left")
+    returned = once_per_key(src["returned_item"], "RETURN_CODE").join(lines.drop("QUANTITY"), "ORDER_DETAIL_CODE", "left")
     counted = returned.groupBy("PRODUCT_NUMBER", "RETURN_REASON_CODE").agg(
         F.count(F.lit(1)).alias("returns"), _total("RETURN_QUANTITY", "bigint").alias("returned_quantity")
     )

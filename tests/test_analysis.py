@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from helpers import as_bag, data_dir, duckdb_rows
+from starloom.operators import joins
 from starloom.plans import analysis
 
 JOBS = {
@@ -22,3 +25,11 @@ def test_result_equals_the_sql(spark, job):
     assert found.columns == columns
     rows = found.collect()
     assert len(rows) > 50 and as_bag(rows) == as_bag(expected)
+
+
+def test_repeated_keys_are_dropped_in_partitions_that_follow_the_row_count(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PARTITION_ROWS", 1000)
+    rows = spark.range(20_000).selectExpr("id % 15000 AS code", "id % 15000 + 1 AS value")
+    once = joins.once_per_key(rows, "code")
+    assert once.select(F.spark_partition_id()).distinct().count() == 20
+    assert sorted(map(tuple, once.collect())) == [(n, n + 1) for n in range(15_000)]
