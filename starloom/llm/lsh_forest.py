@@ -207,7 +207,9 @@ def dense_members(found: DataFrame) -> DataFrame:
 def central_pairs(members: DataFrame, groups: DataFrame | None, centres: int, least_percent: int) -> DataFrame:
     """(a, b) for every member of a dense region and each of the region's ``centres`` that may be similar to it.
 
-    Pairs that ``groups``, components found before, already connect are left out.
+    Pairs that ``groups``, components found before, already connect are left out. A group
+    of near copies is a dense region in most orders, with much the same centres, so each
+    member's centres are gathered over all orders before pairs are made.
     """
     if groups is None:
         members = members.withColumn("group", F.col("a"))
@@ -215,10 +217,12 @@ def central_pairs(members: DataFrame, groups: DataFrame | None, centres: int, le
         members = members.join(groups, F.col("a") == F.col("node"), "left").withColumn("group", F.coalesce("root", "a")).drop("node", "root")
     lot = F.pmod(F.xxhash64("a"), F.lit(centres)).alias("lot")
     best = members.groupBy("tree", "region", lot).agg(F.max(F.struct("levels", "a", "size", "group")).alias("best"))
-    central = best.select("tree", "region", F.col("best.a").alias("centre"), F.col("best.size").alias("centre size"), F.col("best.group").alias("centre group"))
-    alike = 100 * F.least("size", "centre size") >= least_percent * F.greatest("size", "centre size")
+    central = best.groupBy("tree", "region").agg(F.collect_list(F.struct("best.a", "best.size", "best.group")).alias("centres"))
+    alike = lambda c: 100 * F.least("size", c["size"]) >= least_percent * F.greatest("size", c["size"])
+    wanted = lambda c: (c["group"] != F.col("group")) & alike(c)
     same_region = (members["tree"] == central["tree"]) & (members["region"] == central["region"])
-    paired = members.join(central, same_region & (F.col("group") != F.col("centre group")) & alike)
+    met = members.join(central, same_region & F.exists("centres", wanted)).select("a", F.filter("centres", wanted)["a"].alias("centres"))
+    paired = met.groupBy("a").agg(F.flatten(F.collect_set("centres")).alias("centres")).select("a", F.explode(F.array_distinct("centres")).alias("centre"))
     return paired.select(F.least("a", "centre").alias("a"), F.greatest("a", "centre").alias("b")).distinct()
 
 

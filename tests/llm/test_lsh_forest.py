@@ -75,6 +75,25 @@ def test_members_of_a_dense_region_skip_what_connects_them_already(spark, monkey
     assert sum(compared) < 60 * 600
 
 
+def joined_rows(plan):
+    """Rows that the joins of an executed plan have put out."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return joined_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return joined_rows(plan.plan())
+    own = plan.metrics().apply("numOutputRows").value() if "Join" in kind else 0
+    return own + sum(joined_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_a_group_that_is_dense_in_many_orders_is_joined_once_an_order(spark):
+    members = spark.range(14 * 300).selectExpr("id % 14 AS tree", "'r' AS region", "id div 14 AS a", "100 AS size", "1000 - id div 14 AS levels")
+    pairs = lsh_forest.central_pairs(members, None, 32, 85)
+    found = {tuple(r) for r in pairs.collect()}
+    assert all(a < b for a, b in found) and {n for pair in found for n in pair} == set(range(300))
+    assert joined_rows(pairs._jdf.queryExecution().executedPlan()) <= 14 * 300
+
+
 def test_no_documents(spark, no_documents):
     assert lsh_forest.near_duplicate_sets(no_documents).columns == ["doc_id", "n_shingles", "component_id", "kept"]
     assert lsh_forest.near_duplicate_sets(no_documents).count() == 0
