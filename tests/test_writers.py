@@ -180,3 +180,12 @@ def test_rows_that_begin_with_a_null_are_not_loaded_again(spark, warehouse):
     load(warehouse, visits)
     more = visits.with_frame(visits.frame.union(spark.createDataFrame([(None, 3)], "a long, b long")))
     assert sum(p.rows for p in load_changes(warehouse, {"Visit": more}, SECOND, links=())["Visit"]) == 1
+
+
+def test_written_rows_keep_their_order(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("1000 - id AS SK_k", "id AS k", "IF(id % 10 = 0, 0L, 7L) AS SK_other").coalesce(1)
+    warehouse = Warehouse(spark, str(tmp_path))
+    settled, waiting = warehouse.write_parts("T", rows, "run")
+    assert (settled.rows, waiting.rows) == (900, 100)
+    keys = [r.SK_k for r in warehouse.read_parts([waiting]).collect()]
+    assert keys == sorted(keys, reverse=True)
