@@ -12,6 +12,7 @@ from starloom.plans import changes
 from starloom.plans.changes import load_changes
 from starloom.plans.refresh import append_rows, carry_over, load_specs, merge_parts, new_run_id, relink
 from starloom.plans.tables import TableSpec
+from starloom.session import stored_once
 from starloom.sources.extract import UnsettledOverlapError, apply_changes, copies_in_use, sources_of_systems
 from starloom.sources.warehouse import ColumnTypeChanged, Warehouse
 from starloom.streaming.loads import load_batch
@@ -182,6 +183,14 @@ def test_rows_that_begin_with_a_null_are_not_loaded_again(spark, warehouse):
     assert sum(p.rows for p in load_changes(warehouse, {"Visit": more}, SECOND, links=())["Visit"]) == 1
 
 
+def test_changed_extracts_are_read_where_they_lie(spark, tmp_path):
+    spark.range(100).selectExpr("id AS k", "'a' AS v").write.parquet(f"{tmp_path}/table")
+    spark.range(3).selectExpr("id AS k", "'b' AS v", "id AS REMOVED").write.parquet(f"{tmp_path}/changes")
+    later = apply_changes(spark.read.parquet(f"{tmp_path}/table"), spark.read.parquet(f"{tmp_path}/changes"), "k")
+    assert stored_once(later, "later") is later
+    assert later.count() == 99
+
+
 def test_written_rows_keep_their_order(spark, tmp_path):
     rows = spark.range(1000).selectExpr("1000 - id AS SK_k", "id AS k", "IF(id % 10 = 0, 0L, 7L) AS SK_other").coalesce(1)
     warehouse = Warehouse(spark, str(tmp_path))
