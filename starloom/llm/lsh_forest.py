@@ -14,7 +14,8 @@ pairs. Members of a dense region are also compared with the region's centres.
 
 Every candidate that matters is confirmed on the full sets. Only distinct sets take
 part, so exact copies cost nothing more. Neighbours in a few orders are confirmed
-first, and whatever they connect needs no further comparison.
+first, and whatever they connect needs no further comparison. Nor do members and
+centres whose parities prove them too different; see ``parities``.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ CENTRES = 32
 FIRST_CENTRES = 4
 #: Orders whose direct neighbours are confirmed first.
 FIRST_TREES = 3
+#: 64-bit words of a set's parities.
+PARITY_WORDS = 8
 TASK_ROWS = 400_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -73,8 +76,18 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack(values, axis=1)
 
 
+def parities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row of bits for each set, none of which may be empty: whether an odd number of its hashes fall on the bit.
+
+    Hashes that two sets share cancel out, so the sets differ in at least as many
+    hashes as bits. That proves many pairs too different without their full sets.
+    """
+    bits, words = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)
+    return np.stack([np.bitwise_xor.reduceat(bits * (words == n), offsets[:-1]) for n in range(PARITY_WORDS)], axis=1)
+
+
 def with_signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, place, n_shingles, set_id and signature of every document with a word in its text.
+    """doc_id, place, n_shingles, set_id, signature and parities of every document with a word in its text.
 
     ``documents`` is a stored table; ``place`` tells its rows apart. Documents with
     equal sets have equal ids of the set. Others have a null set_id and no shingles.
@@ -87,18 +100,21 @@ def with_signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
                 sizes = np.diff(offsets)
                 some = np.flatnonzero(sizes)
                 ids, prints = np.zeros(len(block), np.int64), np.full(len(block), None, object)
+                odd = np.zeros((len(some), PARITY_WORDS), np.uint64)
                 if len(some):
                     starts = np.append(offsets[some], len(hashes))
                     ids[some] = (np.add.reduceat(hashes * (hashes >> np.uint64(7) | np.uint64(1)), starts[:-1]) ^ sizes[some].astype(np.uint64)).view(np.int64)
                     prints[some] = [row.tobytes() for row in signatures(hashes, starts).astype(">u4")]
+                    odd = parities(hashes, starts)
+                odd = pa.ListArray.from_arrays(pa.array(PARITY_WORDS * np.append(0, np.cumsum(sizes > 0)), pa.int32()), pa.array(odd.view(np.int64).ravel()))
                 rows = batch.slice(block.first_row, len(block))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("place"), pa.array(sizes), pa.array(ids, mask=sizes == 0), pa.array(prints, pa.binary())],
-                    ["doc_id", "place", "n_shingles", "set_id", "signature"],
+                    [rows.column("doc_id"), rows.column("place"), pa.array(sizes), pa.array(ids, mask=sizes == 0), pa.array(prints, pa.binary()), odd],
+                    ["doc_id", "place", "n_shingles", "set_id", "signature", "parities"],
                 )
 
     rows = documents.select("doc_id", row_place(documents).alias("place"), F.col("text").cast("binary").alias("text"))
-    fields = "place struct<file: long, index: long>, n_shingles long, set_id long, signature binary"
+    fields = "place struct<file: long, index: long>, n_shingles long, set_id long, signature binary, parities array<long>"
     return rows.mapInArrow(sign, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, {fields}")
 
 
@@ -191,8 +207,8 @@ def neighbour_pairs(found: DataFrame) -> DataFrame:
     return beside.groupBy("a", "b").agg(F.max(F.col("kind") == FIRST_PAIR).alias("first"))
 
 
-def dense_members(found: DataFrame) -> DataFrame:
-    """The sets of dense regions: tree, region, a, size, and levels, by which centres are told.
+def dense_members(found: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of dense regions: tree, region, a, size, parities, and levels, by which centres are told.
 
     Many copies of one text with changes of their own are each closer to that text
     than to each other. It shares prefixes with others in more orders, and longer
@@ -201,13 +217,15 @@ def dense_members(found: DataFrame) -> DataFrame:
     region = F.substring("label", 1, 4 * LEAST_DEPTH).alias("region")
     dense = found.where(F.col("kind") == DENSE).groupBy("tree", region, "a").agg(F.max("size").alias("size"), F.max("b").alias("depth"))
     dense = staged(dense, "dense")
-    return dense.drop("depth").join(dense.groupBy("a").agg(F.sum("depth").alias("levels")), "a")
+    levels = dense.groupBy(F.col("a").alias("set_id")).agg(F.sum("depth").alias("levels")).join(sets.select("set_id", "parities"), "set_id")
+    return dense.drop("depth").join(levels, F.col("a") == F.col("set_id")).drop("set_id")
 
 
 def central_pairs(members: DataFrame, groups: DataFrame | None, centres: int, least_percent: int) -> DataFrame:
     """(a, b) for every member of a dense region and each of the region's ``centres`` that may be similar to it.
 
-    Pairs that ``groups``, components found before, already connect are left out. A group
+    Pairs that ``groups``, components found before, already connect are left out, and so
+    are those that the members' parities, if given, prove too different. A group
     of near copies is a dense region in most orders, with much the same centres, so each
     member's centres are gathered over all orders before pairs are made.
     """
@@ -216,12 +234,16 @@ def central_pairs(members: DataFrame, groups: DataFrame | None, centres: int, le
     else:
         members = members.join(groups, F.col("a") == F.col("node"), "left").withColumn("group", F.coalesce("root", "a")).drop("node", "root")
     lot = F.pmod(F.xxhash64("a"), F.lit(centres)).alias("lot")
-    best = members.groupBy("tree", "region", lot).agg(F.max(F.struct("levels", "a", "size", "group")).alias("best"))
-    central = best.groupBy("tree", "region").agg(F.collect_list(F.struct("best.a", "best.size", "best.group")).alias("centres"))
+    told = [c for c in ("a", "size", "group", "parities") if c in members.columns]
+    best = members.groupBy("tree", "region", lot).agg(F.max(F.struct("levels", *told)).alias("best"))
+    central = best.groupBy("tree", "region").agg(F.collect_list(F.struct(*(f"best.{c}" for c in told))).alias("centres"))
     alike = lambda c: 100 * F.least("size", c["size"]) >= least_percent * F.greatest("size", c["size"])
     wanted = lambda c: (c["group"] != F.col("group")) & alike(c)
+    differing = lambda c: sum(F.bit_count(F.get("parities", F.lit(n)).bitwiseXOR(F.get(c["parities"], F.lit(n)))) for n in range(PARITY_WORDS))
+    possible = lambda c: (100 + least_percent) * differing(c) <= (100 - least_percent) * (F.col("size") + c["size"])
+    compared = (lambda c: wanted(c) & possible(c)) if "parities" in told else wanted
     same_region = (members["tree"] == central["tree"]) & (members["region"] == central["region"])
-    met = members.join(central, same_region & F.exists("centres", wanted)).select("a", F.filter("centres", wanted)["a"].alias("centres"))
+    met = members.join(central, same_region & F.exists("centres", wanted)).select("a", F.filter("centres", compared)["a"].alias("centres"))
     paired = met.groupBy("a").agg(F.flatten(F.collect_set("centres")).alias("centres")).select("a", F.explode(F.array_distinct("centres")).alias("centre"))
     return paired.select(F.least("a", "centre").alias("a"), F.greatest("a", "centre").alias("b")).distinct()
 
@@ -265,7 +287,7 @@ def near_duplicate_sets(documents: DataFrame, *, shingle_words: int = SHINGLE_WO
     prints = staged(with_signatures(documents, shingle_words), "signatures")
     sets = staged(prints.where("set_id IS NOT NULL").dropDuplicates(["set_id"]).drop("doc_id"), "sets")
     found = _found_in_orders(sets, least_percent)
-    beside, dense = staged(neighbour_pairs(found), "pairs"), staged(dense_members(found), "members")
+    beside, dense = staged(neighbour_pairs(found), "pairs"), staged(dense_members(found, sets), "members")
     wanted = beside.select(F.explode(F.array("a", "b")).alias("set_id")).union(dense.select("a")).distinct()
     full = staged(full_sets(documents, sets.select("set_id", "place").join(wanted, "set_id"), shingle_words), "shingles")
     first = beside.where("first").select("a", "b").union(central_pairs(dense, None, FIRST_CENTRES, least_percent)).distinct()
@@ -275,7 +297,7 @@ def near_duplicate_sets(documents: DataFrame, *, shingle_words: int = SHINGLE_WO
     apart = F.coalesce("root of a", "a") != F.coalesce("root of b", "b")
     rest = beside.where("NOT first").join(root("a"), "a", "left").join(root("b"), "b", "left").where(apart).select("a", "b")
     rest = rest.union(central_pairs(dense, groups, CENTRES, least_percent)).distinct()
-    groups = connected_components(links.union(confirmed(rest, full, least_percent)))
+    groups = connected_components(confirmed(rest, full, least_percent).union(groups))
     members = prints.join(groups, prints.set_id == groups.node, "left").select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     first = members.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first_id"))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))

@@ -75,6 +75,32 @@ def test_members_of_a_dense_region_skip_what_connects_them_already(spark, monkey
     assert sum(compared) < 60 * 600
 
 
+def test_members_too_different_from_centres_are_ruled_out_by_parities(spark, monkeypatch):
+    compared, confirmed = [], lsh_forest.confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(lsh_forest, "confirmed", counted)
+    base = prose(78, 150)
+    texts = [(n, edited(base, 6, n)) for n in range(400)]
+    rows = lsh_forest.near_duplicate_sets(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in rows), key=repr) == all_pairs(texts)
+    assert sum(compared) < 20 * len(texts)
+
+
+def test_parities_differ_in_no_more_bits_than_sets_in_hashes():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 1 << 64, 3000, np.uint64)
+    sets = [np.unique(rng.choice(pool[: 4 * size], size)) for size in (1, 2, 30, 31, 400, 700)]
+    rows = lsh_forest.parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for a, row in zip(sets, rows):
+        for b, other in zip(sets, rows):
+            bits = int(np.bitwise_count(row ^ other).sum())
+            assert bits <= len(np.setxor1d(a, b)) and bits % 2 == len(np.setxor1d(a, b)) % 2
+
+
 def joined_rows(plan):
     """Rows that the joins of an executed plan have put out."""
     kind = plan.getClass().getSimpleName()
